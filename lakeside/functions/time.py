@@ -39,3 +39,15 @@ def utc_hour(ts: Column | str) -> Column:
 def utc_timestamp(text: str) -> Column:
     """Literal instant from `yyyy-MM-dd HH:mm:ss` read as UTC."""
     return F.to_timestamp(F.lit(f"{text}+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+
+
+def utc_date_text(ts: Column | str, fmt: str = "yyyyMMdd") -> Column:
+    """UTC calendar date of an instant, formatted."""
+    return F.date_format(utc_date(ts), fmt)
+
+
+def utc_hhmmss(ts: Column | str) -> Column:
+    """UTC time of day of an instant as HHmmss."""
+    secs = _floor_div(F.unix_micros(_col(ts)), MICROS_PER_SECOND)
+    day = F.pmod(secs, F.lit(86_400))
+    return F.format_string("%02d%02d%02d", (day / 3600).cast("int"), (F.pmod(day, F.lit(3600)) / 60).cast("int"), F.pmod(day, F.lit(60)))
