@@ -89,8 +89,8 @@ def vector_state(v: Column | str, dim: int = DIM) -> Column:
     return (
         F.when(c.isNull(), F.lit("missing"))
         .when(F.size(c) != dim, F.lit("wrong_length"))
-        .when(F.exists(c, lambda x: x.isNull()), F.lit("null_element"))
-        .when(F.forall(c, lambda x: x == 0), F.lit("zero"))
+        .when(F.size(F.array_compact(c)) != F.size(c), F.lit("null_element"))
+        .when((F.array_max(c) == 0) & (F.array_min(c) == 0), F.lit("zero"))
         .otherwise(F.lit("ok"))
     )
 

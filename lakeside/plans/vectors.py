@@ -39,8 +39,8 @@ def usable(v: Column | str, dim: int = DIM) -> Column:
     return (
         c.isNotNull()
         & (F.size(c) == dim)
-        & ~F.exists(c, lambda x: x.isNull())
-        & F.exists(c, lambda x: x != 0)
+        & (F.size(F.array_compact(c)) == F.size(c))
+        & ((F.array_max(c) != 0) | (F.array_min(c) != 0))
     )
 
 
@@ -169,6 +169,11 @@ def retrieval_context(corpus: DataFrame, queries: DataFrame, k: int = 10) -> Dat
     )
 
 
+def _unit_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        yield pd.DataFrame({"id": pdf["id"], "u": list(_unit(pdf["vector"])) if len(pdf) else []})
+
+
 def _assign_clusters(centroids: np.ndarray, probes: int):
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -200,9 +205,11 @@ def approximate_related_products(
     c = clusters or int(max(1, round(math.sqrt(n) / 2)))
     if c <= probes or n <= 4 * k * probes:
         return related_products(products, k)
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    unit = vecs.select("id", F.transform("vector", lambda x: x.cast("double") / norm).alias("u"))
-    model = KMeans(k=c, seed=seed, maxIter=10, featuresCol="f").fit(unit.select(array_to_vector("u").alias("f")))
+    unit = vecs.mapInPandas(_unit_rows, "id long, u array<double>").cache()
+    try:
+        model = KMeans(k=c, seed=seed, maxIter=10, featuresCol="f").fit(unit.select(array_to_vector("u").alias("f")))
+    finally:
+        unit.unpersist()
     centroids = np.vstack([np.asarray(x, dtype=np.float64) for x in model.clusterCenters()])
     centroids = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
     tagged = vecs.mapInPandas(

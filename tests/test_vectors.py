@@ -32,13 +32,19 @@ def test_related_products_brute_force(spark):
 
 
 def _clustered(spark, n=1200, dim=1536, centers=12, seed=3):
+    """Made-up clustered vectors, stored as Parquet like a real catalog."""
     rng = np.random.default_rng(seed)
     c = rng.normal(size=(centers, dim))
     rows = []
     for i in range(n):
         v = c[i % centers] + 0.35 * rng.normal(size=dim)
         rows.append((i + 1, [float(x) for x in v.astype(np.float32)]))
-    return spark.createDataFrame(rows, "id long, product_description_vector array<float>"), dict(rows)
+    import pandas as pd
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="vectors-", dir=spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    pd.DataFrame(rows, columns=["id", "product_description_vector"]).to_parquet(f"{path}/part.parquet")
+    return spark.read.parquet(path), dict(rows)
 
 
 def test_blocked_search_equals_single_block(spark):
