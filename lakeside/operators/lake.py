@@ -41,15 +41,20 @@ def overwrite_partitions(
     path: str,
     partition_by: list[str],
     empty_partitions: list[dict] | None = None,
+    stage: bool = True,
 ) -> None:
     """Replaces only the partitions present in `df`; every other partition keeps its files.
 
+    With `stage` (the default) the new rows are written to a staging folder
+    first, which is required whenever `df` is computed from the table being
+    replaced; a caller whose rows come from elsewhere may skip it.
+
     Dynamic overwrite leaves a partition alone when the batch has no rows for
     it, so partitions a reload empties must be named in `empty_partitions`;
     they are rewritten as empty (their data files dropped) explicitly.
     """
     spark = df.sparkSession
-    staged = _staged(df, partition_by)
+    staged = _staged(df, partition_by) if stage else df
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -84,7 +84,7 @@ def land_raw(responses: DataFrame, landing: str) -> DataFrame:
     same rows again instead of adding copies.
     """
     rows = landed_rows(responses)
-    overwrite_partitions(rows, landing, ["dataset", "load_date", "run_id"])
+    overwrite_partitions(rows, landing, ["dataset", "load_date", "run_id"], stage=False)
     return rows
 
 
@@ -173,7 +173,7 @@ def ingest_orders(responses: DataFrame, landing: str, target: str, quarantine_di
     )
     keys = [r["CategoryId"] for r in counts.collect()]
     empty = [{"CategoryId": k} for k in keys]
-    overwrite_partitions(loaded, target, ["CategoryId"], empty_partitions=empty)
+    overwrite_partitions(loaded, target, ["CategoryId"], empty_partitions=empty, stage=False)
     return counts
 
 
