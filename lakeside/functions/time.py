@@ -51,3 +51,13 @@ def utc_hhmmss(ts: Column | str) -> Column:
     secs = _floor_div(F.unix_micros(_col(ts)), MICROS_PER_SECOND)
     day = F.pmod(secs, F.lit(86_400))
     return F.format_string("%02d%02d%02d", (day / 3600).cast("int"), (F.pmod(day, F.lit(3600)) / 60).cast("int"), F.pmod(day, F.lit(60)))
+
+
+def utc_text(ts: Column | str) -> Column:
+    """An instant as 'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session time zone."""
+    secs = _floor_div(F.unix_micros(_col(ts)), MICROS_PER_SECOND)
+    day = F.pmod(secs, F.lit(86_400))
+    clock = F.format_string(
+        "%02d:%02d:%02d", (day / 3600).cast("int"), (F.pmod(day, F.lit(3600)) / 60).cast("int"), F.pmod(day, F.lit(60))
+    )
+    return F.concat(F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit(" "), clock)
