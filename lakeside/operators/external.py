@@ -17,7 +17,6 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 DEFAULT_TIMEOUT = 120.0
 

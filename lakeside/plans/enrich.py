@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from lakeside.functions.json import parse_document
 from lakeside.functions.text import embedding_text
 from lakeside.operators.external import map_calls
-from lakeside.plans.catalog import product_catalog_json
 from lakeside.plans.vectors import retrieval_context, usable
 
 # Default sampling settings of a chat request.

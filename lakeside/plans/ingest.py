@@ -137,11 +137,9 @@ def run_order_records(spark: SparkSession, root: str) -> DataFrame:
     return order_records(read_table(spark, root, "api_responses"))
 
 
-def current_orders(responses: DataFrame) -> DataFrame:
-    """Elements of the current orders response of each category, tagged with CategoryId."""
-    cur = current_responses(responses.withColumn("CategoryId", category_key()), "orders", ["CategoryId"])
-    rows = elements(cur.where(F.col("CategoryId").isNotNull()), ORDER_ELEMENT, ["CategoryId"])
-    return rows.select(
+def order_rows(elements_df: DataFrame) -> DataFrame:
+    """Order elements in table form: orderDate text read as a UTC instant."""
+    return elements_df.select(
         "CategoryId",
         "orderId",
         "customerName",
@@ -153,6 +151,12 @@ def current_orders(responses: DataFrame) -> DataFrame:
     )
 
 
+def current_orders(responses: DataFrame) -> DataFrame:
+    """Elements of the current orders response of each category, tagged with CategoryId."""
+    cur = current_responses(responses.withColumn("CategoryId", category_key()), "orders", ["CategoryId"])
+    return order_rows(elements(cur.where(F.col("CategoryId").isNotNull()), ORDER_ELEMENT, ["CategoryId"]))
+
+
 def ingest_orders(responses: DataFrame, landing: str, target: str, quarantine_dir: str) -> DataFrame:
     """Lands the responses, then replaces the order partitions of every category loaded.
 

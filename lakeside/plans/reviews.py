@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakeside.functions.text import id_from_path
-from lakeside.functions.time import utc_date
 from lakeside.operators import incremental
 from lakeside.operators.tables import materialize_view
 from lakeside.session import new_output_dir, read_table

@@ -16,19 +16,11 @@ from pyspark.sql import functions as F
 
 from lakeside.operators.external import stored
 from lakeside.operators.lake import overwrite_partitions, replace_table
-from lakeside.plans.ingest import category_key, current_responses, elements, ORDER_ELEMENT, quarantine, read_orders_table
+from lakeside.plans.ingest import ORDER_ELEMENT, category_key, current_responses, elements, order_rows, quarantine, read_orders_table
 from lakeside.session import new_output_dir
 from lakeside.streaming.reviews import parquet_stream
 
 
-def _typed(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        "CategoryId", "orderId", "customerName",
-        F.try_to_timestamp(F.concat("orderDate", F.lit("+00:00")), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")).alias("orderDate"),
-        "productName", "quantity", "unitPrice", "shipCity",
-    )
-
-
 def apply_order_batch(batch: DataFrame, target: str, versions: str, quarantine_dir: str, batch_id: int) -> None:
     spark = batch.sparkSession
     quarantine(batch, "orders").write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"batch={batch_id}"))
@@ -44,7 +36,7 @@ def apply_order_batch(batch: DataFrame, target: str, versions: str, quarantine_d
     newer = [r["CategoryId"] for r in cur.select("CategoryId").collect()]
     if not newer:
         return
-    overwrite_partitions(_typed(elements(cur, ORDER_ELEMENT, ["CategoryId"])), target, ["CategoryId"],
+    overwrite_partitions(order_rows(elements(cur, ORDER_ELEMENT, ["CategoryId"])), target, ["CategoryId"],
                          empty_partitions=[{"CategoryId": k} for k in newer])
     fresh = cur.select("CategoryId", "requested_at", "response_id")
     merged = fresh if known is None else known.join(fresh.select("CategoryId"), "CategoryId", "left_anti").unionByName(fresh)
