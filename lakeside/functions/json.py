@@ -37,8 +37,23 @@ def parse_document(text: Column | str) -> Column:
 
 
 def is_document(text: Column | str) -> Column:
-    """True when the text is one whole JSON object or array; false otherwise, NULL included."""
-    return F.coalesce(parse_document(text).isNotNull(), F.lit(False))
+    """True when the text is one whole JSON object or array, of any size; false otherwise, NULL included."""
+    return is_array(text) | is_object(text)
+
+
+def is_array(text: Column | str) -> Column:
+    """True when the text is one whole JSON array, of any size."""
+    return F.coalesce((_whole(text) == 2) & F.json_array_length(_col(text)).isNotNull(), F.lit(False))
+
+
+def is_object(text: Column | str) -> Column:
+    """True when the text is one whole JSON object, of any size."""
+    return F.coalesce((_whole(text) == 2) & _col(text).rlike(r"^\s*\{"), F.lit(False))
+
+
+def _whole(text: Column | str) -> Column:
+    """Length of the wrapper array: 2 when the text is one whole value."""
+    return F.json_array_length(F.concat(F.lit("["), _col(text), F.lit(f',"{_MARKER_JSON}"]')))
 
 
 def scalar_text(doc: Column, path: str) -> Column:

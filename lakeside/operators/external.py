@@ -15,9 +15,10 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from lakeside.session import read_if_present
+
 DEFAULT_TIMEOUT = 120.0
 
 
@@ -75,7 +76,7 @@ def map_calls(
                     errors.append(None)
                 except Exception as e:  # kept per row
                     results.append((None,) * len(out_names))
-                    errors.append(f"{type(e).__name__}: {e}"[:2000])
+                    errors.append(f"{type(e).__name__}: {e}")
             out = pdf[keep].copy()
             for i, name in enumerate(out_names):
                 out[name] = [r[i] for r in results]
@@ -85,20 +86,13 @@ def map_calls(
     return df.repartition(n).mapInPandas(run, schema_ddl)
 
 
-def stored(spark, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def run_once(requests: DataFrame, keys: list[str], compute: Callable[[DataFrame], DataFrame], results: str) -> DataFrame:
     """Computes `compute(pending)` only for requests whose keys are not yet stored at `results`.
 
     New results are appended, then everything is read back from storage.
     """
     spark = requests.sparkSession
-    done = stored(spark, results)
+    done = read_if_present(spark, results)
     pending = requests if done is None else requests.join(done.select(*keys), keys, "left_anti")
     compute(pending).write.mode("append").parquet(results)
     return spark.read.parquet(results)

@@ -10,6 +10,9 @@ are not atomic for concurrent readers.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, NumericType, StringType, TimestampType
@@ -93,7 +96,9 @@ def update_where(
         replace_table(changed, path)
         return
     touched = table.where(hit).select(*partition_by).distinct()
-    rows = changed.join(F.broadcast(touched), partition_by, "left_semi").select(*table.columns)
+    touched = touched.toDF(*(f"__{c}" for c in partition_by))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in partition_by))
+    rows = changed.join(touched, same, "left_semi").select(*table.columns)
     if rows.limit(1).count():
         overwrite_partitions(rows, path, partition_by)
 

@@ -78,14 +78,18 @@ def ask_tables(
 ) -> DataFrame:
     """Asks the model for SQL answering `question`, checks it and runs it over `tables`.
 
-    The tables are offered as temporary views under their names. The one
+    The tables are offered as temporary views under their names, which go once the query is resolved. The one
     model call happens on the driver; the query itself is distributed.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
     sql = extract_sql(client(sql_prompt(question, tables, notes)))
     check_read_only(sql, list(tables))
-    return spark.sql(f"SELECT * FROM ({sql}) AS answer")
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    try:
+        return spark.sql(f"SELECT * FROM ({sql}) AS answer")
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
 
 
 # How the sales tables relate, for the model.

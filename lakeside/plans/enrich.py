@@ -20,6 +20,7 @@ from lakeside.functions.json import parse_document
 from lakeside.functions.text import embedding_text
 from lakeside.operators.external import map_calls
 from lakeside.plans.vectors import retrieval_context, usable
+from lakeside.session import cut_lineage, new_output_dir
 
 # Default sampling settings of a chat request.
 CHAT_DEFAULTS = {
@@ -129,7 +130,7 @@ def _ask_batch(client: Callable[[str], str], chunk: pd.DataFrame) -> list[tuple]
                 cat = item.get("category")
                 answer[item["id"]] = None if cat is None else str(cat)
     except Exception as e:  # the batch is quarantined with its ids
-        problem = f"{type(e).__name__}: {e}"[:2000]
+        problem = f"{type(e).__name__}: {e}"
     return [(i, answer.get(i), problem, json.dumps(ids)) for i in ids]
 
 
@@ -200,7 +201,8 @@ def marketing_material(requests: DataFrame, products: DataFrame, client: Callabl
     with_ctx = requests.join(context, "request_id", "left").select(
         "request_id", chat_request(F.col("instruction"), F.coalesce("context", F.lit("[]"))).alias("request")
     )
-    replies = chat_completions(with_ctx, client, **call_options)
+    # Both branches below read the replies; storing them keeps it at one call a request.
+    replies = cut_lineage(chat_completions(with_ctx, client, **call_options))
     content = F.try_element_at(F.from_json("response", RESPONSE_SCHEMA)["result"]["choices"], F.lit(1))["message"]["content"]
     with_content = replies.select("request_id", "error", content.alias("content"))
     ok = F.coalesce(F.schema_of_variant(parse_document("content")).startswith("OBJECT"), F.lit(False))
@@ -231,13 +233,13 @@ def answer_with_retrieval(
 ) -> DataFrame:
     """Answers (conv_id, turn, text) questions from the k nearest products; a reply row is always returned."""
     embedded = map_calls(questions.select("conv_id", "turn", "text"), ["text"], embed, "vector array<float>", **call_options)
-    embedded = embedded.withColumn("query_id", F.xxhash64("conv_id", "turn"))
+    embedded = cut_lineage(embedded.withColumn("query_id", F.xxhash64("conv_id", "turn")))
     ctx = retrieval_context(corpus, embedded.where(F.col("error").isNull()).select("query_id", "vector"), k)
     user = F.concat(F.lit("Question: "), F.coalesce("text", F.lit("")), F.lit("\nProducts: "), F.coalesce("context", F.lit("[]")))
     requests = embedded.join(ctx, "query_id", "left").select(
         "conv_id", "turn", F.col("error").alias("embed_error"), chat_request(ANSWER_SYSTEM, user).alias("request")
     )
-    replies = map_calls(requests, ["request"], chat, "status int, response string", **call_options)
+    replies = cut_lineage(map_calls(requests, ["request"], chat, "status int, response string", **call_options))
     content = F.try_element_at(F.from_json("response", RESPONSE_SCHEMA)["result"]["choices"], F.lit(1))["message"]["content"]
     parsed = replies.select("conv_id", "turn", "embed_error", F.col("error").alias("chat_error"), content.alias("content"))
     is_obj = F.coalesce(F.schema_of_variant(parse_document("content")).startswith("OBJECT"), F.lit(False))
@@ -290,8 +292,6 @@ def backfill_table(spark: SparkSession, table: str, embed: Callable[[str], list]
     returned frame is the per-product result read back from that copy.
     """
     from lakeside.operators.lake import replace_table
-    from lakeside.session import new_output_dir
-
     current = spark.read.parquet(table)
     result_dir = new_output_dir(spark, "backfill")
     backfill_embeddings(current, embed, dim, **call_options).write.parquet(result_dir)

@@ -15,11 +15,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeside.functions.json import parse_document
+from lakeside.functions.json import is_array, is_object
 from lakeside.functions.text import strip_prefix
 from lakeside.functions.time import utc_date_text, utc_hhmmss
 from lakeside.operators.lake import overwrite_partitions, replace_table
-from lakeside.session import new_output_dir, read_table
+from lakeside.session import new_output_dir, read_if_present, read_table
 
 # Declared element schemas of the order and product API bodies.
 ORDER_ELEMENT = (
@@ -29,12 +29,6 @@ ORDER_ELEMENT = (
 PRODUCT_ELEMENT = "struct<productId: bigint, productName: string, listPrice: double, categoryId: bigint>"
 
 
-def is_json_array(body: Column | str) -> Column:
-    """True when the text is one whole JSON array."""
-    doc = parse_document(body)
-    return F.coalesce(F.schema_of_variant(doc).startswith("ARRAY"), F.lit(False))
-
-
 def tiered_price(price: Column | str, threshold: float = 500) -> Column:
     """Doubles a price below the threshold and halves any other; NULL stays NULL."""
     p = F.col(price) if isinstance(price, str) else price
@@ -48,7 +42,7 @@ def successful(responses: DataFrame, dataset: str) -> DataFrame:
 def quarantine(responses: DataFrame, dataset: str) -> DataFrame:
     """Successful responses whose body is not one whole JSON array, with the reason."""
     ok = successful(responses, dataset)
-    return ok.where(~is_json_array("body")).select(
+    return ok.where(~is_array("body")).select(
         "response_id",
         "dataset",
         F.when(F.col("body").isNull(), F.lit("empty body")).otherwise(F.lit("not a JSON array")).alias("reason"),
@@ -57,7 +51,7 @@ def quarantine(responses: DataFrame, dataset: str) -> DataFrame:
 
 def current_responses(responses: DataFrame, dataset: str, by: list[str]) -> DataFrame:
     """Per key, the latest (requested_at, response_id) successful response whose body is a JSON array."""
-    ok = successful(responses, dataset).where(is_json_array("body"))
+    ok = successful(responses, dataset).where(is_array("body"))
     carried = [c for c in ("requested_at", "response_id", "run_id", "request_key", "body") if c not in by]
     keyed = ok.select(*by, F.struct(*carried).alias("r"))
     latest = keyed.groupBy(*by).agg(F.max("r").alias("r"))
@@ -79,12 +73,13 @@ def elements(df: DataFrame, schema: str, keep: list[str]) -> DataFrame:
 def land_raw(responses: DataFrame, landing: str) -> DataFrame:
     """Lands every non-NULL body verbatim under dataset / load_date / run_id, one row per response.
 
-    Only the (dataset, load_date, run_id) partitions being landed are
-    replaced, so landings of other runs are untouched and a rerun lands the
-    same rows again instead of adding copies.
+    Responses landed before are left alone, also those of the same run, and a
+    rerun adds no copies.
     """
     rows = landed_rows(responses)
-    overwrite_partitions(rows, landing, ["dataset", "load_date", "run_id"], stage=False)
+    before = read_if_present(rows.sparkSession, landing)
+    fresh = rows if before is None else rows.join(before.select("dataset", "response_id"), ["dataset", "response_id"], "left_anti")
+    fresh.select(*rows.columns).write.mode("append").partitionBy("dataset", "load_date", "run_id").parquet(landing)
     return rows
 
 
@@ -129,7 +124,7 @@ def run_raw_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def order_records(responses: DataFrame) -> DataFrame:
     """Every successful orders body that is a JSON array, one row per element, every run included."""
-    ok = successful(responses, "orders").where(F.col("body").isNotNull() & is_json_array("body"))
+    ok = successful(responses, "orders").where(F.col("body").isNotNull() & is_array("body"))
     return elements(ok, ORDER_ELEMENT, ["response_id", "run_id", "request_key"])
 
 
@@ -274,12 +269,11 @@ SYNC_BODY = (
 def sync_status_tables(responses: DataFrame) -> DataFrame:
     """Table and SQL endpoint sync states of the first operation in each refresh status response."""
     ok = successful(responses, "sync_status")
-    doc = parse_document("body")
-    objects = ok.where(F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False)))
+    objects = ok.where(is_object("body"))
     parsed = objects.select("response_id", F.from_json("body", SYNC_BODY).alias("b"))
     tables = parsed.select(
         "response_id",
-        F.explode(F.col("b.operationInformation")[0]["progressDetail"]["tablesSyncStatus"]).alias("t"),
+        F.explode(F.get("b.operationInformation", F.lit(0))["progressDetail"]["tablesSyncStatus"]).alias("t"),
     )
     return tables.select(
         "response_id",

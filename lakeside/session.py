@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,16 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return reader.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None where no data lies; a table that can't be read raises."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables and checkpoints.
 

@@ -14,10 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeside.operators.external import stored
 from lakeside.operators.lake import overwrite_partitions, replace_table
 from lakeside.plans.ingest import ORDER_ELEMENT, category_key, current_responses, elements, order_rows, quarantine, read_orders_table
-from lakeside.session import new_output_dir
+from lakeside.session import new_output_dir, read_if_present
 from lakeside.streaming.reviews import parquet_stream
 
 
@@ -27,7 +26,7 @@ def apply_order_batch(batch: DataFrame, target: str, versions: str, quarantine_d
     cur = current_responses(batch.withColumn("CategoryId", category_key()), "orders", ["CategoryId"]).where(
         F.col("CategoryId").isNotNull()
     )
-    known = stored(spark, versions)
+    known = read_if_present(spark, versions)
     if known is not None:
         cur = cur.join(known.select("CategoryId", F.struct("requested_at", "response_id").alias("__stored")), "CategoryId", "left").where(
             F.col("__stored").isNull() | (F.struct("requested_at", "response_id") > F.col("__stored"))
