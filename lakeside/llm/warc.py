@@ -87,9 +87,12 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """The records of an archive, a row each; a payload that doesn't match its digest raises."""
-    files = read_manifest(spark, root)
-    return files.repartition("file").select("file").mapInArrow(lambda batches: _read_files(batches, root), _RECORDS)
+    """The records of an archive, a row each; a payload that doesn't match its digest raises.
+
+    Each file is read by a task of its own.
+    """
+    files = read_manifest(spark, root).select("file")
+    return files.repartition(max(1, files.count())).mapInArrow(lambda batches: _read_files(batches, root), _RECORDS)
 
 
 def _located(root: str) -> tuple[fs.FileSystem, str]:
