@@ -57,13 +57,16 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
 
 def fit_quality(measured: DataFrame, labels: DataFrame, most: int = 20_000) -> Boosted:
-    """Trees fitted on at most `most` labelled documents, those with the smallest hashes of their id.
+    """Trees fitted on all labelled documents, or about `most` if there are more, chosen by a hash of their id.
 
     `labels(doc_id, quality)` may repeat an id; the smallest label counts.
     Without labels of both kinds every text gets the same score.
     """
     labels = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = measured.join(labels, "doc_id").orderBy(F.xxhash64("doc_id"), "x").limit(most).select("x", "quality").toPandas()
+    share = min(1.0, most / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) < share * 2**40)
+    rows = measured.join(chosen, "doc_id").select("x", "quality").toPandas()
+    rows = rows.sort_values(["quality", "x"], key=lambda c: c.map(str), ignore_index=True)
     x = np.array(rows["x"].tolist(), float).reshape(-1, len(STATISTICS))
     return boost(x, rows["quality"].to_numpy(float))
 
