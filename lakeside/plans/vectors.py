@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakeside.plans.catalog import DIM, VECTOR, json_array_agg
-from lakeside.session import read_table
+from lakeside.session import cut_lineage, read_table
 
 BLOCK_ROWS = 4096
 CANDIDATE_SCHEMA = "query_id long, id long, distance double"
@@ -174,37 +174,48 @@ def _unit_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": pdf["id"], "u": list(_unit(pdf["vector"])) if len(pdf) else []})
 
 
-def _assign_clusters(centroids: np.ndarray, probes: int):
+def _assign_clusters(centroids: np.ndarray, sizes: np.ndarray, probes: int, least: int):
+    """Home cluster of each vector, and the clusters to search: `probes`, or more until they hold `least` vectors."""
+
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if pdf.empty:
                 yield pdf.assign(home=pd.Series(dtype="int32"), probe=pd.Series(dtype="object"))
                 continue
-            u = _unit(pdf["vector"])
-            sims = u @ centroids.T
-            order = np.argsort(-sims, axis=1)
-            yield pdf.assign(home=order[:, 0].astype("int32"), probe=[list(map(int, r[:probes])) for r in order])
+            order = np.argsort(-(_unit(pdf["vector"]) @ centroids.T), axis=1)
+            needed = (np.cumsum(sizes[order], axis=1) < least).sum(axis=1) + 1
+            searched = [row[: max(probes, m)].tolist() for row, m in zip(order, needed)]
+            yield pdf.assign(home=order[:, 0].astype("int32"), probe=searched)
 
     return assign
 
 
 def approximate_related_products(
-    products: DataFrame, k: int = 10, clusters: int | None = None, probes: int = 3, block_rows: int = BLOCK_ROWS, seed: int = 7
+    products: DataFrame,
+    k: int = 10,
+    clusters: int | None = None,
+    recall: float = 0.95,
+    sample: int = 200,
+    block_rows: int = BLOCK_ROWS,
+    seed: int = 7,
 ) -> DataFrame:
     """Approximate k nearest other products, comparing each product only with its nearest clusters.
 
     Distances of returned pairs are exact. Centroids come from Spark ML
-    k-means over the unit vectors (a small, bounded model). When the
-    corpus is too small to cluster usefully the search is exact.
+    k-means over the unit vectors. How many clusters each product searches is
+    set by a bounded sample: the exact neighbours of `sample` products show how
+    many hold the share `recall` of them. Products whose clusters hold too few
+    others search further ones, so every id gets k rows where the catalog has
+    them.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     vecs = usable_vectors(products)
-    n = vecs.count()
-    c = clusters or int(max(1, round(math.sqrt(n) / 2)))
-    if c <= probes or n <= 4 * k * probes:
+    asked = vecs.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(sample).toPandas()
+    if asked.empty:
         return related_products(products, k)
+    c = clusters or max(2, round(math.sqrt(vecs.count()) / 2))
     unit = vecs.mapInPandas(_unit_rows, "id long, u array<double>").cache()
     try:
         model = KMeans(k=c, seed=seed, maxIter=10, featuresCol="f").fit(unit.select(array_to_vector("u").alias("f")))
@@ -212,21 +223,40 @@ def approximate_related_products(
         unit.unpersist()
     centroids = np.vstack([np.asarray(x, dtype=np.float64) for x in model.clusterCenters()])
     centroids = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
-    tagged = vecs.mapInPandas(
-        _assign_clusters(centroids, probes), "id long, vector array<float>, home int, probe array<int>"
-    ).cache()
-    sizes = {r["home"]: r["n"] for r in tagged.groupBy("home").agg(F.count(F.lit(1)).alias("n")).collect()}
-    subs = F.create_map(*[x for h, m in sizes.items() for x in (F.lit(h), F.lit(max(1, math.ceil(m / block_rows))))])
+    tags = "id long, vector array<float>, home int, probe array<int>"
+    homes = cut_lineage(
+        vecs.mapInPandas(_assign_clusters(centroids, np.ones(len(centroids)), 1, 1), tags).select("id", "home")
+    )
+    sizes = np.zeros(len(centroids), dtype=np.int64)
+    for r in homes.groupBy("home").count().collect():
+        sizes[r["home"]] = r["count"]
+    probes = _probes_for(asked, vecs, homes, centroids, k, recall)
+    tagged = vecs.mapInPandas(_assign_clusters(centroids, sizes, probes, k + 1), tags)
+    subs = F.array(*(F.lit(max(1, math.ceil(int(m) / block_rows))) for m in sizes))
     corpus = tagged.withColumn(
-        "__pair", F.concat_ws(":", F.col("home").cast("string"), F.pmod(F.xxhash64("id"), subs[F.col("home")]).cast("string"))
+        "__pair", F.concat_ws(":", F.col("home").cast("string"), F.pmod(F.xxhash64("id"), F.get(subs, F.col("home"))).cast("string"))
     )
     queries = tagged.select("id", "vector", F.explode("probe").alias("cluster")).withColumn(
-        "__pair", F.explode(_keys(F.col("cluster"), F.coalesce(subs[F.col("cluster")], F.lit(1)), block_first=True))
+        "__pair", F.explode(_keys(F.col("cluster"), F.get(subs, F.col("cluster")), block_first=True))
     )
     best = _best(_paired_search(queries, corpus, k, exclude_self=True), k)
     return best.select(F.col("query_id").alias("id"), "rank", F.col("id").alias("related_id"), "distance")
 
 
+def _probes_for(
+    asked: pd.DataFrame, vecs: DataFrame, homes: DataFrame, centroids: np.ndarray, k: int, recall: float
+) -> int:
+    """Clusters that the products in `asked` must search to find the share `recall` of their exact neighbours."""
+    queries = vecs.sparkSession.createDataFrame(asked, vecs.schema)
+    found = nearest(queries, vecs, k, exclude_self=True).select("query_id", "id").join(homes, "id").toPandas()
+    if found.empty:
+        return 1
+    places = np.argsort(np.argsort(-(_unit(asked["vector"]) @ centroids.T), axis=1), axis=1)
+    rows = found["query_id"].map({id_: row for row, id_ in enumerate(asked["id"])})
+    reached = np.sort(places[rows, found["home"]])
+    return int(reached[math.ceil(recall * len(reached)) - 1]) + 1
+
+
 def run_approximate_related_products(spark: SparkSession, root: str) -> DataFrame:
     return approximate_related_products(read_table(spark, root, "catalog_products"))
 

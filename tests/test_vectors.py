@@ -1,6 +1,7 @@
 """Vector search against numpy brute force, and the approximate search's recall."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -58,9 +59,10 @@ def test_blocked_search_equals_single_block(spark):
     assert got == expect
 
 
-def test_approximate_recall_and_exact_distances(spark):
-    df, vecs = _clustered(spark)
-    approx = approximate_related_products(df, k=10, clusters=12, probes=2).collect()
+@pytest.mark.parametrize("n,centers,clusters", [(1200, 12, 12), (700, 700, None), (600, 150, 60), (15, 2, None)])
+def test_approximate_recall_and_exact_distances(spark, n, centers, clusters):
+    df, vecs = _clustered(spark, n=n, centers=centers)
+    approx = approximate_related_products(df, k=10, clusters=clusters).collect()
     exact = {}
     for r in related_products(df).collect():
         exact.setdefault(r["id"], {})[r["related_id"]] = r["distance"]
