@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from lakeside.plans.vectors import approximate_related_products, nearest, related_products, usable_vectors
