@@ -69,6 +69,19 @@ def scalar_text(doc: Column, path: str) -> Column:
     )
 
 
+def json_query(text: Column | str, path: str) -> Column:
+    """The JSON object or array at `path` of a text, as a variant; NULL for scalars and missing members."""
+    found = F.try_variant_get(F.try_parse_json(_col(text)), path, "variant")
+    return F.when(F.schema_of_variant(found).rlike("^(OBJECT|ARRAY)<"), found)
+
+
+def vector_from_json(array: Column, size: int) -> Column:
+    """A variant array of exactly `size` numbers as 32-bit floats, else NULL."""
+    numeric = F.schema_of_variant(array).rlike(r"^ARRAY<(BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\s*\d+\))>$")
+    vector = F.try_variant_get(array, "$", "array<float>")
+    return F.when(numeric & (F.size(vector) == size) & F.forall(vector, lambda x: x.isNotNull()), vector)
+
+
 LABEL_PATHS = {
     "DatasetId": "$.DatasetId",
     "ReportId": "$.Sources[0].ReportId",

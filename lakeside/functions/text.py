@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,17 +67,10 @@ def full_name(*parts: Column | str) -> Column:
     return F.concat_ws(" ", *cols)
 
 
-def render_prompt(template: str, **slots: Column | str) -> Column:
-    """Fills `{name}` slots of a template with column values (NULL as empty text)."""
-    import re
-
-    pieces: list[Column] = []
-    pos = 0
-    for m in re.finditer(r"\{(\w+)\}", template):
-        if m.group(1) not in slots:
-            continue
-        pieces.append(F.lit(template[pos : m.start()]))
-        pieces.append(F.coalesce(_col(slots[m.group(1)]).cast("string"), F.lit("")))
-        pos = m.end()
-    pieces.append(F.lit(template[pos:]))
-    return F.concat(*pieces)
+def render_prompt(template: str, slots: dict[str, Column]) -> Column:
+    """Fills the `{{$name}}` slots of a template; values go in unchanged and are not searched for slots.
+
+    Slots not named in `slots` stay as they are. A NULL value makes the prompt NULL.
+    """
+    pieces = re.split(r"(\{\{\$\w+\}\})", template)
+    return F.concat(*[slots.get(p[3:-2], F.lit(p)) if p.startswith("{{$") else F.lit(p) for p in pieces])
