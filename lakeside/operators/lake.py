@@ -10,33 +10,42 @@ are not atomic for concurrent readers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, NumericType, StringType, TimestampType
 
-from lakeside.session import new_output_dir
+from lakeside.session import cut_lineage, new_output_dir, remove_output
 
 
-def _staged(df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-    spark = df.sparkSession
-    staging = new_output_dir(spark, "staging")
-    writer = df.write
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """The stored rows of `df`, removed once the block has run; after a failure they stay."""
+    path = new_output_dir(df.sparkSession, "staging")
+    df.write.parquet(path)
+    yield df.sparkSession.read.parquet(path)
+    remove_output(df.sparkSession, path)
+
+
+def _overwrite(df: DataFrame, path: str, partition_by: list[str] | None, mode: str) -> None:
+    """Overwrites with few files per partition; rows of large partitions are spread over several tasks."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    return spark.read.parquet(staging)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(
+            *partition_by
+        ).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Stages `df`, then overwrites the whole table at `path` from the staged copy."""
-    staged = _staged(df, partition_by)
-    writer = staged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with staged(df) as rows:
+        _overwrite(rows, path, partition_by, "static")
 
 
 def overwrite_partitions(
@@ -54,25 +63,21 @@ def overwrite_partitions(
 
     Dynamic overwrite leaves a partition alone when the batch has no rows for
     it, so partitions a reload empties must be named in `empty_partitions`;
-    they are rewritten as empty (their data files dropped) explicitly.
+    their data files are replaced by one without rows.
     """
-    spark = df.sparkSession
-    staged = _staged(df, partition_by) if stage else df
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-    present = {tuple(sorted((k, str(v)) for k, v in r.asDict().items())) for r in staged.select(*partition_by).distinct().collect()} if empty_partitions else set()
-    schema = staged.drop(*partition_by).schema
-    for spec in empty_partitions or []:
-        if tuple(sorted((k, str(v)) for k, v in spec.items())) in present:
+    if stage:
+        with staged(df) as rows:
+            overwrite_partitions(rows, path, partition_by, empty_partitions, stage=False)
+        return
+    _overwrite(df, path, partition_by, "dynamic")
+    for values in empty_partitions or []:
+        here = reduce(and_, (F.col(c).eqNullSafe(F.lit(v)) for c, v in values.items()))
+        if not df.where(here).isEmpty():
             continue
-        # Dynamic overwrite cannot empty a partition, so overwrite exactly that
-        # partition's folder with no rows.
-        folder = path.rstrip("/") + "/" + "/".join(f"{k}={v}" for k, v in spec.items())
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
+        file = df.sparkSession.read.parquet(path).where(here).select("_metadata.file_path").first()
+        if file:
+            folder = unquote(file[0]).rsplit("/", 1)[0]
+            df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(folder)
 
 
 def update_where(
@@ -165,9 +170,9 @@ def insert_rows(spark: SparkSession, path: str, rows: DataFrame, rejects: str |
     """
     schema = spark.read.parquet(path).schema
     cast = cast_text_rows(rows, schema)
-    staged = _staged(cast)
-    staged.where(F.col("reason").isNull()).drop("reason").write.mode("append").parquet(path)
-    bad = staged.where(F.col("reason").isNotNull())
+    read = cut_lineage(cast)
+    read.where(F.col("reason").isNull()).drop("reason").write.mode("append").parquet(path)
+    bad = read.where(F.col("reason").isNotNull())
     if rejects:
         bad.write.mode("append").parquet(rejects)
     return bad

@@ -20,7 +20,6 @@ FORBIDDEN_WORDS = [
     "set", "reset", "use", "load", "refresh", "cache", "uncache", "add", "msck", "analyze", "export", "import",
 ]
 FORBIDDEN_FUNCTIONS = ["reflect", "java_method", "try_reflect", "read_files", "input_file_name", "current_user", "session_user"]
-SQL_KEYWORDS = {"select", "lateral", "values", "unnest", "explode", "inline", "range"}
 
 
 def schema_text(tables: dict[str, DataFrame]) -> str:
@@ -46,8 +45,8 @@ def extract_sql(reply: str) -> str:
     return text[:-1].strip() if text.endswith(";") else text
 
 
-def check_read_only(sql: str, allowed_tables: list[str]) -> None:
-    """Raises ValueError unless `sql` is one SELECT/WITH query over the allowed tables."""
+def check_read_only(sql: str) -> None:
+    """Raises ValueError unless `sql` is one SELECT/WITH query without forbidden words and functions."""
     body = re.sub(r"'([^']|'')*'", "''", sql)
     low = body.lower()
     if ";" in low:
@@ -61,10 +60,20 @@ def check_read_only(sql: str, allowed_tables: list[str]) -> None:
     calls = set(re.findall(r"([a-z_][a-z0-9_]*)\s*\(", low))
     if calls.intersection(FORBIDDEN_FUNCTIONS):
         raise ValueError(f"forbidden functions: {sorted(calls.intersection(FORBIDDEN_FUNCTIONS))}")
-    ctes = set(re.findall(r"([a-z_][a-z0-9_]*)\s+as\s*\(", low))
-    refs = set(re.findall(r"\b(?:from|join)\s+([a-z_][a-z0-9_.`]*)", low))
-    allowed = {t.lower() for t in allowed_tables} | ctes | SQL_KEYWORDS
-    unknown = {r.strip("`") for r in refs} - allowed
+
+
+def check_relations(spark: SparkSession, sql: str, allowed_tables: list[str]) -> None:
+    """Raises ValueError if the query reads anything but the allowed tables, going by Spark's parsed plan.
+
+    A query may name its own subqueries, but not after a table of the catalog.
+    """
+    plan = spark.sql(f"EXPLAIN EXTENDED {sql}").first()[0].partition("== Analyzed Logical Plan ==")
+    if not plan[1]:
+        raise ValueError(f"not a query that Spark can read: {plan[0]}")
+    own = {x.strip().lower() for names in re.findall(r"\bCTE \[([^\]]*)\]", plan[0]) for x in names.split(",")}
+    read = {x.lower() for x in re.findall(r"'UnresolvedRelation \[([^\]]*)\]", plan[0])}
+    allowed = {t.lower() for t in allowed_tables}
+    unknown = (read - allowed - own) | {x for x in own - allowed if spark.catalog.tableExists(x)}
     if unknown:
         raise ValueError(f"unknown tables: {sorted(unknown)}")
 
@@ -82,10 +91,11 @@ def ask_tables(
     model call happens on the driver; the query itself is distributed.
     """
     sql = extract_sql(client(sql_prompt(question, tables, notes)))
-    check_read_only(sql, list(tables))
+    check_read_only(sql)
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     try:
+        check_relations(spark, sql, list(tables))
         return spark.sql(f"SELECT * FROM ({sql}) AS answer")
     finally:
         for name in tables:

@@ -19,7 +19,7 @@ from lakeside.functions.json import is_array, is_object
 from lakeside.functions.text import strip_prefix
 from lakeside.functions.time import utc_date_text, utc_hhmmss
 from lakeside.operators.lake import overwrite_partitions, replace_table
-from lakeside.session import new_output_dir, read_if_present, read_table
+from lakeside.session import cut_lineage, new_output_dir, read_if_present, read_table
 
 # Declared element schemas of the order and product API bodies.
 ORDER_ELEMENT = (
@@ -50,12 +50,15 @@ def quarantine(responses: DataFrame, dataset: str) -> DataFrame:
 
 
 def current_responses(responses: DataFrame, dataset: str, by: list[str]) -> DataFrame:
-    """Per key, the latest (requested_at, response_id) successful response whose body is a JSON array."""
+    """Per key, the latest (requested_at, response_id) successful response whose body is a JSON array.
+
+    Ids are ranked first, so only the bodies that win are moved.
+    """
     ok = successful(responses, dataset).where(is_array("body"))
-    carried = [c for c in ("requested_at", "response_id", "run_id", "request_key", "body") if c not in by]
-    keyed = ok.select(*by, F.struct(*carried).alias("r"))
-    latest = keyed.groupBy(*by).agg(F.max("r").alias("r"))
-    return latest.select(*by, "r.*")
+    latest = ok.groupBy(*by).agg(F.max(F.struct("requested_at", "response_id")).alias("r")).select("r.response_id")
+    return ok.join(latest, "response_id", "left_semi").select(
+        *by, *[c for c in ("requested_at", "response_id", "run_id", "request_key", "body") if c not in by]
+    )
 
 
 def category_key() -> Column:
@@ -128,8 +131,14 @@ def order_records(responses: DataFrame) -> DataFrame:
     return elements(ok, ORDER_ELEMENT, ["response_id", "run_id", "request_key"])
 
 
+def load_order_records(responses: DataFrame, quarantine_dir: str) -> DataFrame:
+    """The order records, with bodies that do not parse named in `quarantine_dir`."""
+    quarantine(responses, "orders").write.mode("overwrite").parquet(quarantine_dir)
+    return order_records(responses)
+
+
 def run_order_records(spark: SparkSession, root: str) -> DataFrame:
-    return order_records(read_table(spark, root, "api_responses"))
+    return load_order_records(read_table(spark, root, "api_responses"), new_output_dir(spark, "order_quarantine"))
 
 
 def order_rows(elements_df: DataFrame) -> DataFrame:
@@ -153,7 +162,7 @@ def current_orders(responses: DataFrame) -> DataFrame:
 
 
 def ingest_orders(responses: DataFrame, landing: str, target: str, quarantine_dir: str) -> DataFrame:
-    """Lands the responses, then replaces the order partitions of every category loaded.
+    """Lands the responses, then replaces the order partitions of the categories they hold.
 
     A category whose current body is an empty array has its partition
     emptied explicitly. Returns rows loaded per category, zero included.
@@ -161,18 +170,14 @@ def ingest_orders(responses: DataFrame, landing: str, target: str, quarantine_di
     spark = responses.sparkSession
     land_raw(responses, landing)
     quarantine(responses, "orders").write.mode("overwrite").parquet(quarantine_dir)
-    raw = read_landing(spark, landing)
-    cur = current_responses(raw.withColumn("CategoryId", category_key()), "orders", ["CategoryId"]).where(
-        F.col("CategoryId").isNotNull()
-    )
-    loaded = current_orders(raw)
-    counts = (
-        cur.select("CategoryId", F.json_array_length("body").cast("long").alias("rows_loaded"))
-        .orderBy("CategoryId")
-    )
-    keys = [r["CategoryId"] for r in counts.collect()]
-    empty = [{"CategoryId": k} for k in keys]
-    overwrite_partitions(loaded, target, ["CategoryId"], empty_partitions=empty, stage=False)
+    asked = successful(responses, "orders").select(category_key().alias("CategoryId")).distinct()
+    raw = read_landing(spark, landing).withColumn("CategoryId", category_key()).join(asked, "CategoryId", "left_semi")
+    cur = cut_lineage(current_responses(raw, "orders", ["CategoryId"]))
+    counts = cur.select("CategoryId", F.json_array_length("body").cast("long").alias("rows_loaded")).orderBy("CategoryId")
+    empty = [{"CategoryId": r["CategoryId"]} for r in counts.where("rows_loaded = 0").collect()]
+    loaded = order_rows(elements(cur, ORDER_ELEMENT, ["CategoryId"]))
+    if not loaded.isEmpty() or read_if_present(spark, target) is None:
+        overwrite_partitions(loaded, target, ["CategoryId"], empty_partitions=empty, stage=False)
     return counts
 
 

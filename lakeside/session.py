@@ -55,9 +55,23 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+_made: set[str] = set()
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A folder under the work folder that no earlier run has used."""
-    return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    _made.add(path)
+    return path
+
+
+def remove_output(spark: SparkSession, path: str) -> None:
+    """Removes a folder that this process got from `new_output_dir`; any other path raises."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this run")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.remove(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """The read-only guard for model-written SQL, and a question answered end to end."""
 
 import pytest
+from pyspark.errors import ParseException
 
 from conftest import assert_same, data_dir
-from lakeside.plans.ask import check_read_only, ask_tables, extract_sql
+from lakeside.plans.ask import ask_tables, check_read_only, check_relations, extract_sql
 from lakeside.session import read_table
 
 TABLES = ["sales_orders", "sales_order_lines"]
@@ -16,20 +17,47 @@ TABLES = ["sales_orders", "sales_order_lines"]
         "SELECT 1; DROP TABLE sales_orders",
         "INSERT INTO sales_orders SELECT * FROM sales_orders",
         "SELECT reflect('java.lang.System', 'exit', '0')",
-        "SELECT * FROM secrets",
-        "SELECT * FROM sales_orders JOIN other.t ON true",
     ],
 )
 def test_guard_rejects(sql):
     with pytest.raises(ValueError):
-        check_read_only(sql, TABLES)
+        check_read_only(sql)
+
+
+@pytest.fixture
+def offered(spark, tmp_path):
+    spark.sql(f"CREATE TABLE IF NOT EXISTS secrets (b INT) USING parquet LOCATION '{tmp_path}'")
+    for name in TABLES:
+        read_table(spark, data_dir("sf0.001"), name).createOrReplaceTempView(name)
+    yield
+    for name in TABLES:
+        spark.catalog.dropTempView(name)
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT * FROM secrets",
+        "SELECT * FROM sales_orders, secrets",
+        "SELECT * FROM `secrets`",
+        "SELECT * FROM sales_orders, parquet.`/some/path`",
+        "SELECT * FROM sales_orders JOIN default.secrets ON true",
+        "SELECT * FROM sales_orders WHERE status IN (SELECT b FROM secrets)",
+        "SELECT (SELECT max(b) FROM secrets) FROM sales_orders",
+        "SELECT * FROM (WITH secrets AS (SELECT 1) SELECT * FROM secrets), secrets",
+        "SELECT * FROM sales_orders WHERE (",
+    ],
+)
+def test_only_offered_tables_are_read(spark, offered, sql):
+    with pytest.raises((ValueError, ParseException)):
+        check_relations(spark, sql, TABLES)
 
 
-def test_guard_accepts_ctes_and_literals():
-    check_read_only(
-        "WITH t AS (SELECT * FROM sales_orders WHERE comment <> 'drop; delete') SELECT count(*) FROM t JOIN sales_order_lines USING (sales_order_id)",
-        TABLES,
-    )
+def test_guard_accepts_named_subqueries_and_literals(spark, offered):
+    sql = """WITH t AS (SELECT * FROM sales_orders WHERE comment <> 'drop; delete FROM secrets'), u AS (SELECT * FROM t)
+             SELECT count(*) FROM u JOIN Sales_Order_Lines USING (sales_order_id)"""
+    check_read_only(sql)
+    check_relations(spark, sql, TABLES)
 
 
 def test_question_runs_returned_sql(spark):
