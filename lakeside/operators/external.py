@@ -11,13 +11,15 @@ rather than a lazy plan that would call the service again on every action.
 from __future__ import annotations
 
 import concurrent.futures
+import math
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakeside.session import read_if_present
+from lakeside.session import cut_lineage, read_if_present
 
 DEFAULT_TIMEOUT = 120.0
 
@@ -86,13 +88,28 @@ def map_calls(
     return df.repartition(n).mapInPandas(run, schema_ddl)
 
 
-def run_once(requests: DataFrame, keys: list[str], compute: Callable[[DataFrame], DataFrame], results: str) -> DataFrame:
+def run_once(
+    requests: DataFrame,
+    keys: list[str],
+    compute: Callable[[DataFrame], DataFrame],
+    results: str,
+    settled: str = "true",
+    rows_per_commit: int = 100_000,
+) -> DataFrame:
     """Computes `compute(pending)` only for requests whose keys are not yet stored at `results`.
 
-    New results are appended, then everything is read back from storage.
+    Pending requests are computed in parts of about `rows_per_commit`, each
+    stored when it is done, so a stopped run loses one part at most. Stored
+    rows for which `settled` is false don't count: their requests are sent
+    again. Everything is read back from storage.
     """
     spark = requests.sparkSession
     done = read_if_present(spark, results)
-    pending = requests if done is None else requests.join(done.select(*keys), keys, "left_anti")
-    compute(pending).write.mode("append").parquet(results)
+    pending = cut_lineage(
+        requests if done is None else requests.join(done.where(settled).select(*keys).distinct(), keys, "left_anti")
+    )
+    parts = max(1, math.ceil(pending.count() / rows_per_commit))
+    for part in range(parts):
+        chosen = pending.where(F.pmod(F.xxhash64(*keys), F.lit(parts)) == part)
+        compute(chosen).write.mode("append").parquet(results)
     return spark.read.parquet(results)

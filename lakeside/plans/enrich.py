@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeside.functions.json import parse_document
 from lakeside.functions.text import embedding_text
-from lakeside.operators.external import map_calls
+from lakeside.operators.external import map_calls, run_once
 from lakeside.plans.vectors import retrieval_context, usable
 from lakeside.session import cut_lineage, new_output_dir
 
@@ -258,43 +258,57 @@ def answer_with_retrieval(
     )
 
 
-def backfill_embeddings(products: DataFrame, embed: Callable[[str], list], dim: int = 1536, **call_options) -> DataFrame:
-    """Embeds products without a usable vector; returns every product with the new or stored vector.
-
-    Columns added: embedding_text (NULL when not embedded) and embed_error.
-    A wrong-length result counts as a failure.
-    """
-    vec = "product_description_vector"
-    need = products.where(~usable(vec, dim)).select("id", embedding_text("product_name", "description").alias("embedding_text"))
-    got = map_calls(need, ["embedding_text"], embed, "new_vector array<float>", **call_options)
-    checked = got.select(
+def embed_products(need: DataFrame, embed: Callable[[str], list], dim: int = 1536, **call_options) -> DataFrame:
+    """The vector or the error for each row of `need(id, embedding_text)`; a vector of a wrong length is an error."""
+    got = map_calls(need, ["embedding_text"], embed, "vector array<float>", **call_options)
+    wrong = F.when(F.col("vector").isNotNull() & (F.size("vector") != dim), F.lit("wrong vector length"))
+    return got.select(
         "id",
         "embedding_text",
-        F.when(F.size("new_vector") == dim, F.col("new_vector")).alias("new_vector"),
-        F.coalesce(
-            F.col("error"), F.when(F.col("new_vector").isNotNull() & (F.size("new_vector") != dim), F.lit("wrong vector length"))
-        ).alias("embed_error"),
-    )
-    merged = products.join(checked, "id", "left")
-    return merged.select(
-        *[c for c in products.columns if c != vec],
-        F.when(F.col("embedding_text").isNotNull(), F.col("new_vector")).otherwise(F.col(vec)).alias(vec),
-        "embedding_text",
-        "embed_error",
+        F.when(F.size("vector") == dim, F.col("vector")).alias("vector"),
+        F.coalesce("error", wrong).alias("embed_error"),
+        F.current_timestamp().alias("embedded_at"),
     )
 
 
-def backfill_table(spark: SparkSession, table: str, embed: Callable[[str], list], dim: int = 1536, **call_options) -> DataFrame:
-    """Embeds the products of the table at `table` that still lack a usable vector and writes the vectors back.
+def backfill_table(
+    spark: SparkSession,
+    table: str,
+    saved: str,
+    embed: Callable[[str], list],
+    dim: int = 1536,
+    rows_per_commit: int = 100_000,
+    **call_options,
+) -> DataFrame:
+    """Embeds the products of the table at `table` that lack a usable vector and writes the vectors back by id.
 
-    Only rows still missing are sent, so a rerun after a stop continues
-    where it left off. The table is rewritten through a staged copy; the
-    returned frame is the per-product result read back from that copy.
+    Vectors are kept at `saved` as they come, `rows_per_commit` at a time, so
+    a rerun after a stop sends only texts without a vector there. Failed calls
+    are sent again. Returns each product's `id`, `embedding_text` (NULL for
+    products that had a vector), `product_description_vector` and `embed_error`.
     """
     from lakeside.operators.lake import replace_table
+
+    stored = "product_description_vector"
     current = spark.read.parquet(table)
-    result_dir = new_output_dir(spark, "backfill")
-    backfill_embeddings(current, embed, dim, **call_options).write.parquet(result_dir)
-    result = spark.read.parquet(result_dir)
-    replace_table(result.drop("embedding_text", "embed_error"), table)
-    return result.select("id", "embedding_text", "product_description_vector", "embed_error")
+    need = cut_lineage(
+        current.where(~usable(stored, dim)).select("id", embedding_text("product_name", "description").alias("embedding_text"))
+    )
+    key = ["id", "embedding_text"]
+    kept = run_once(
+        need, key, lambda df: embed_products(df, embed, dim, **call_options), saved, "embed_error IS NULL", rows_per_commit
+    )
+    vectors = kept.where("embed_error IS NULL").select(*key, "vector")
+    failures = kept.groupBy(*key).agg(F.max_by("embed_error", "embedded_at").alias("embed_error"))
+    outcome = need.join(vectors, key, "left").join(failures, key, "left")
+    merged = current.join(outcome, "id", "left").withColumns(
+        {
+            stored: F.when(F.col("embedding_text").isNotNull(), F.col("vector")).otherwise(F.col(stored)),
+            "embed_error": F.when(F.col("vector").isNull(), F.col("embed_error")),
+        }
+    )
+    path = new_output_dir(spark, "backfill")
+    merged.select(*current.columns, "embedding_text", "embed_error").write.parquet(path)
+    result = spark.read.parquet(path)
+    replace_table(result.select(*current.columns), table)
+    return result.select("id", "embedding_text", stored, "embed_error")

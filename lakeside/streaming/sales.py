@@ -1,91 +1,67 @@
 """Per-product sales totals kept current from the order-line change feed as a stream.
 
-Each line's current version is held in Spark's keyed state
-(`applyInPandasWithState`, keyed by line id). When a newer version arrives
-the operator emits a retraction of the old amounts and an addition of the
-new ones; older or repeated versions emit nothing. A streaming aggregation
-sums those deltas per product, and each micro-batch upserts the changed
-products' absolute totals into a table, so a replayed batch writes the same
-values again.
+Each micro-batch first brings the table of current lines up to date, which is
+partitioned by a hash bucket of the line id. It then adds up the lines of the
+buckets that it touched, per product. A report sums these subtotals over the
+buckets. Both steps give the same tables when a batch is replayed, and late or
+repeated versions of a line change nothing.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lakeside.operators.upsert import key_bucket, latest_per_key, upsert_partitions
-from lakeside.plans.sales import LINE_COLUMNS, LINE_KEY, MONEY
+from lakeside.operators.lake import overwrite_partitions
+from lakeside.operators.upsert import key_bucket
+from lakeside.plans.sales import LINE_BUCKETS, LINE_KEY, MONEY, apply_line_changes, line_amount
 from lakeside.session import new_output_dir
 from lakeside.streaming.reviews import parquet_stream
 
-DELTA_SCHEMA = "product_id long, d_lines long, d_units long, d_sales decimal(38,2)"
-STATE_SCHEMA = "product_id long, order_qty long, unit_price decimal(18,2), modified_date timestamp"
 
+def product_totals_stream(feed: DataFrame, base: str, buckets: int = LINE_BUCKETS) -> None:
+    """Runs the stream until the feed is drained, keeping `lines` and `subtotals` under `base` current.
 
-def _line_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    newest = pdf.loc[pdf["modified_date"].idxmax()]
-    out = []
-    if state.exists:
-        product, qty, price, stamp = state.get
-        if not newest["modified_date"] > pd.Timestamp(stamp):
-            return
-        out.append((int(product), -1, -int(qty), -(price * int(qty))))
-    qty, price = int(newest["order_qty"]), newest["unit_price"]
-    out.append((int(newest["product_id"]), 1, qty, price * qty))
-    state.update((int(newest["product_id"]), qty, price, newest["modified_date"].to_pydatetime()))
-    yield pd.DataFrame(out, columns=["product_id", "d_lines", "d_units", "d_sales"])
-
-
-def product_deltas(feed: DataFrame) -> DataFrame:
-    """Stream of per-product changes caused by new line versions."""
-    return (
-        feed.select(*LINE_COLUMNS)
-        .groupBy(LINE_KEY)
-        .applyInPandasWithState(_line_versions, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
-
-
-def product_totals_stream(feed: DataFrame, table: str, checkpoint: str, buckets: int = 16) -> None:
-    """Runs the stream until the feed is drained, keeping the totals table at `table` current."""
+    A later run with the same `base` goes on where this one ended.
+    """
+    lines, subtotals = os.path.join(base, "lines"), os.path.join(base, "subtotals")
 
-    def batch(updates: DataFrame, batch_id: int) -> None:
-        rows = updates.withColumn("version", F.lit(batch_id).cast("long")).withColumn(
-            "bucket", key_bucket("product_id", buckets)
+    def batch(changes: DataFrame, batch_id: int) -> None:
+        touched = [r[0] for r in changes.select(key_bucket(LINE_KEY, buckets)).distinct().collect()]
+        if not touched:
+            return
+        apply_line_changes(changes, lines, buckets)
+        current = changes.sparkSession.read.parquet(lines).where(F.col("bucket").isin(touched))
+        added_up = current.groupBy("bucket", "product_id").agg(
+            F.count("*").alias("lines"),
+            F.sum("order_qty").cast("bigint").alias("units"),
+            F.sum(line_amount()).cast(MONEY).alias("total_sales"),
         )
-        upsert_partitions(rows, table, "product_id", "bucket", lambda df: latest_per_key(df, "product_id", "version"))
+        overwrite_partitions(added_up, subtotals, ["bucket"], stage=False)
 
-    totals = product_deltas(feed).groupBy("product_id").agg(
-        F.sum("d_lines").alias("lines"),
-        F.sum("d_units").alias("units"),
-        F.sum("d_sales").cast(MONEY).alias("total_sales"),
-    )
     query = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(batch)
-        .option("checkpointLocation", checkpoint)
+        feed.writeStream.foreachBatch(batch)
+        .option("checkpointLocation", os.path.join(base, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-def read_product_totals(spark: SparkSession, table: str) -> DataFrame:
-    """Products that still have current lines."""
-    return spark.read.parquet(table).where(F.col("lines") > 0).select("product_id", "lines", "units", "total_sales")
+def read_product_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Lines, units and sales of each product that has current lines."""
+    stored = spark.read.parquet(os.path.join(base, "subtotals"))
+    return stored.groupBy("product_id").agg(
+        F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("total_sales").cast(MONEY).alias("total_sales")
+    )
 
 
 def run_product_sales_stream(spark: SparkSession, root: str) -> DataFrame:
     base = new_output_dir(spark, "product_sales")
-    table = os.path.join(base, "table")
-    product_totals_stream(parquet_stream(spark, root, "sales_order_lines.parquet"), table, os.path.join(base, "checkpoint"))
-    return read_product_totals(spark, table)
+    product_totals_stream(parquet_stream(spark, root, "sales_order_lines.parquet"), base)
+    return read_product_totals(spark, base)
 
 
 PRODUCT_SALES_STREAM_SQL = """
