@@ -7,7 +7,8 @@ once per corpus block and the corpus rows once per query block, so no
 driver-side broadcast is needed however many queries there are, and no
 task holds more than two blocks. Each task emits only its local top k per
 query (never all pairs); a per-query window with a rank limit then picks
-the global top k, breaking ties by the smaller id.
+the global top k, breaking ties by the smaller id. Where a table is searched for
+its own rows, each pair of blocks meets once and serves both.
 
 The approximate search clusters the vectors with k-means and compares each
 product only with the products of its nearest clusters (an inverted-file
@@ -54,33 +55,60 @@ def _unit(rows: pd.Series) -> np.ndarray:
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
+def _by_id(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in ascending order and their unit vectors."""
+    rows = rows.sort_values("id")
+    return rows["id"].to_numpy(np.int64), _unit(rows["vector"])
+
+
+def _ranked(d: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray, k: int) -> pd.DataFrame:
+    """The k smallest finite distances of each row of `d`; columns are in order of their ids, so ties go to the smaller."""
+    keep = min(k, d.shape[1])
+    idx = np.argsort(d, axis=1, kind="stable")[:, :keep]
+    dist = np.take_along_axis(d, idx, axis=1)
+    ok = np.isfinite(dist)
+    return pd.DataFrame(
+        {"query_id": np.repeat(row_ids, keep).reshape(-1, keep)[ok], "id": column_ids[idx][ok], "distance": dist[ok]}
+    )
+
+
+_NONE = pd.DataFrame({"query_id": [], "id": [], "distance": []})
+
+
 def _top_k(k: int, exclude_self: bool):
     def kernel(queries: pd.DataFrame, corpus: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or corpus.empty:
-            return pd.DataFrame({"query_id": [], "id": [], "distance": []})
-        q = _unit(queries["vector"])
-        c = _unit(corpus["vector"])
-        qids = queries["id"].to_numpy(np.int64)
-        cids = corpus["id"].to_numpy(np.int64)
-        order = np.argsort(cids, kind="stable")
-        c, cids = c[order], cids[order]
-        out_q, out_c, out_d = [], [], []
+            return _NONE
+        (qids, q), (cids, c) = _by_id(queries), _by_id(corpus)
+        found = []
         for s in range(0, len(q), 1024):
             d = 1.0 - q[s : s + 1024] @ c.T
             ids = qids[s : s + 1024]
             if exclude_self:
                 d[ids[:, None] == cids[None, :]] = np.inf
-            keep = min(k, d.shape[1])
-            # Stable sort over ids already in ascending order breaks distance ties by id.
-            idx = np.argsort(d, axis=1, kind="stable")[:, :keep]
-            dist = np.take_along_axis(d, idx, axis=1)
-            ok = np.isfinite(dist)
-            out_q.append(np.repeat(ids, keep).reshape(-1, keep)[ok])
-            out_c.append(cids[idx][ok])
-            out_d.append(dist[ok])
-        return pd.DataFrame(
-            {"query_id": np.concatenate(out_q), "id": np.concatenate(out_c), "distance": np.concatenate(out_d)}
-        )
+            found.append(_ranked(d, ids, cids, k))
+        return pd.concat(found)
+
+    return kernel
+
+
+def _mutual_top_k(k: int):
+    """Neighbours among the rows of two blocks, in both directions from one distance matrix."""
+    within = _top_k(k, exclude_self=True)
+
+    def kernel(pair: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        low, high = (rows[rows["block"] == block] for block in pair)
+        if pair[0] == pair[1]:
+            return within(low, low)
+        if low.empty or high.empty:
+            return _NONE
+        (aids, a), (bids, b) = _by_id(low), _by_id(high)
+        found = []
+        for s in range(0, len(a), 1024):
+            d = 1.0 - a[s : s + 1024] @ b.T
+            ids = aids[s : s + 1024]
+            found += [_ranked(d, ids, bids, k), _ranked(d.T, bids, ids, k)]
+        return pd.concat(found)
 
     return kernel
 
@@ -130,6 +158,20 @@ def nearest(queries: DataFrame, corpus: DataFrame, k: int = 10, exclude_self: bo
     return _best(_paired_search(q, c, k, exclude_self), k)
 
 
+def nearest_others(vectors: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Exact k nearest other rows for every row of `vectors(id, vector)`: (query_id, rank, id, distance).
+
+    Two blocks meet once and serve each other, which halves the copies and the
+    arithmetic of `nearest`.
+    """
+    blocks = max(1, math.ceil(vectors.count() / block_rows))
+    met = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    kernel = _mutual_top_k(k)
+    dealt = vectors.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), met.alias("met"))
+    pairs = dealt.groupBy(F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"))
+    return _best(pairs.applyInPandas(lambda pair, rows: kernel(pair, rows), CANDIDATE_SCHEMA), k)
+
+
 def vector_search(corpus: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """For each (query_id, vector), the k nearest products: rank, id, name, description, distance.
 
@@ -143,8 +185,7 @@ def vector_search(corpus: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
 
 def related_products(products: DataFrame, k: int = 10) -> DataFrame:
     """For every product with a usable vector, the k nearest other products."""
-    vecs = usable_vectors(products)
-    return nearest(vecs, vecs, k, exclude_self=True).select(
+    return nearest_others(usable_vectors(products), k).select(
         F.col("query_id").alias("id"), "rank", F.col("id").alias("related_id"), "distance"
     )
 

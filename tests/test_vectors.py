@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
-from lakeside.plans.vectors import approximate_related_products, nearest, related_products, usable_vectors
+from lakeside.plans.vectors import approximate_related_products, nearest, nearest_others, related_products, usable_vectors
 from lakeside.session import read_table
 
 
@@ -47,15 +47,15 @@ def _clustered(spark, n=1200, dim=1536, centers=12, seed=3):
     return spark.read.parquet(path), dict(rows)
 
 
-def test_blocked_search_equals_single_block(spark):
+def test_blocked_searches_equal_brute_force(spark):
     df, vecs = _clustered(spark, n=300)
     v = usable_vectors(df)
-    small = nearest(v, v, 5, exclude_self=True, block_rows=64)
     expect = _brute(vecs, vecs, 5, True)
-    got = {}
-    for r in small.orderBy("query_id", "rank").collect():
-        got.setdefault(r["query_id"], []).append(r["id"])
-    assert got == expect
+    for found in (nearest(v, v, 5, exclude_self=True, block_rows=64), nearest_others(v, 5, block_rows=64)):
+        got = {}
+        for r in found.orderBy("query_id", "rank").collect():
+            got.setdefault(r["query_id"], []).append(r["id"])
+        assert got == expect
 
 
 @pytest.mark.parametrize("n,centers,clusters", [(1200, 12, 12), (700, 700, None), (600, 150, 60), (15, 2, None)])
