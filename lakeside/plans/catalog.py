@@ -15,7 +15,7 @@ DIM = 1536
 
 def product_catalog(products: DataFrame, categories: list[str] | None = None) -> DataFrame:
     """Products of the chosen categories with name, color, category, model and description."""
-    return products.where(F.col("category").isin(categories or DEFAULT_CATEGORIES)).select(
+    return products.where(F.col("category").isin(DEFAULT_CATEGORIES if categories is None else categories)).select(
         "id", "product_name", "color", "category", "model_name", "description"
     )
 

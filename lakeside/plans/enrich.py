@@ -120,18 +120,19 @@ def _ask_batch(client: Callable[[str], str], chunk: pd.DataFrame) -> list[tuple]
         [{"id": int(r.id), "product_name": r.product_name, "about_product": r.about_product} for r in chunk.itertuples(index=False)]
     )
     answer: dict[int, str | None] = {}
-    problem = None
+    problem = raw = None
     try:
-        reply = json.loads(client(payload))
+        raw = client(payload)
+        reply = json.loads(raw)
         if not isinstance(reply, list):
             raise ValueError("reply is not a JSON array")
         for item in reply:
             if isinstance(item, dict) and isinstance(item.get("id"), int) and item["id"] in ids and item["id"] not in answer:
                 cat = item.get("category")
                 answer[item["id"]] = None if cat is None else str(cat)
-    except Exception as e:  # the batch is quarantined with its ids
+    except Exception as e:  # the batch is quarantined with its ids and the reply
         problem = f"{type(e).__name__}: {e}"
-    return [(i, answer.get(i), problem, json.dumps(ids)) for i in ids]
+    return [(i, answer.get(i), problem, json.dumps(ids), raw if problem else None) for i in ids]
 
 
 def _batch_caller(client: Callable[[str], str], batch_size: int):
@@ -140,7 +141,7 @@ def _batch_caller(client: Callable[[str], str], batch_size: int):
             out: list[tuple] = []
             for start in range(0, len(rows), batch_size):
                 out.extend(_ask_batch(client, rows.iloc[start : start + batch_size]))
-            yield pd.DataFrame(out, columns=["id", "category", "error", "batch_ids"])
+            yield pd.DataFrame(out, columns=["id", "category", "error", "batch_ids", "bad_reply"])
 
     return run
 
@@ -149,13 +150,13 @@ def categorize_batches(products: DataFrame, client: Callable[[str], str], batch_
     """Sends uncategorized products in JSON batches of at most `batch_size`; joins categories back by id.
 
     Batches are cut inside each task, so no global numbering is needed.
-    Returns (id, category, error, batch_ids); rows with an error belong to
-    batches whose reply was quarantined.
+    Returns (id, category, error, batch_ids, bad_reply); rows with an error
+    belong to batches whose call failed or whose reply, kept whole, can't be used.
     """
     n = partitions or products.sparkSession.sparkContext.defaultParallelism
     todo = products.where(F.col("category").isNull()).select("id", "product_name", "about_product")
     return todo.repartition(n).mapInPandas(
-        _batch_caller(client, batch_size), "id long, category string, error string, batch_ids string"
+        _batch_caller(client, batch_size), "id long, category string, error string, batch_ids string, bad_reply string"
     )
 
 
@@ -171,8 +172,11 @@ def description_requests(products: DataFrame) -> DataFrame:
 
 
 def improve_descriptions(products: DataFrame, client: Callable[[str], tuple], **call_options) -> DataFrame:
-    """An improved description per product from the first choice of the reply; nothing is written back."""
-    replies = chat_completions(description_requests(products), client, **call_options)
+    """An improved description per product from the first choice of the reply; nothing is written back.
+
+    Replies are stored before they are returned, so reading them again calls no model.
+    """
+    replies = cut_lineage(chat_completions(description_requests(products), client, **call_options))
     first = F.from_json("response", RESPONSE_SCHEMA)["result"]["choices"]
     return replies.select(
         "id",

@@ -4,13 +4,15 @@ import datetime as dt
 import os
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
 from lakeside.operators.lake import overwrite_partitions, replace_table
 from lakeside.operators.upsert import upsert_partitions
-from lakeside.plans.upkeep import compact_table, unreferenced_files
+from lakeside.plans.upkeep import compact_table, file_metadata, load_folders, table_files, unreferenced_files
 from lakeside.session import remove_output, work_dir
 
 VALUES = ["a:b", "a%3Ab c", "é/+", "01", "1", None]
@@ -79,3 +81,28 @@ def test_upserts_read_only_touched_partitions(spark, tmp_path):
     upsert_partitions(spark.createDataFrame([(100, 3), (101, None)], "id long, b int"), path, "id", "b", merge)
     assert re.search(r"PartitionFilters: \[\(*b#\d+ = 3", plans[0])
     assert spark.read.parquet(path).count() == 12
+
+
+def test_metadata_of_each_file(spark, tmp_path):
+    at = tmp_path / "some table.parquet"
+    at.mkdir()
+    plain = pa.table({"id": [1, 2, 3]})
+    pq.write_table(plain, at / "plain.parquet", store_schema=False)
+    pq.write_table(plain.slice(1).replace_schema_metadata({"made by": "é", "empty": ""}), at / "noted.parquet")
+    got = file_metadata(table_files(spark, str(tmp_path), ["some table"])).where("key IS NULL OR key != 'ARROW:schema'").collect()
+    assert {tuple(r) for r in got} == {
+        ("some table", "plain.parquet", None, None, 3),
+        ("some table", "noted.parquet", "made by", "é", 2),
+        ("some table", "noted.parquet", "empty", "", 2),
+    }
+
+
+def test_loaded_folders_replace_their_tables(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS loaded")
+    for rows in (5, 3):
+        spark.range(rows).write.mode("overwrite").parquet(str(tmp_path / "some_rows.parquet"))
+        spark.range(99).createOrReplaceTempView("some_rows")  # a view of the same name hides no table
+        report = load_folders(spark, str(tmp_path), ["some_rows", "missing"], "loaded").collect()
+        assert {tuple(r) for r in report} == {("some_rows", rows), ("missing", None)}
+        assert spark.table("loaded.some_rows").count() == rows
+    spark.catalog.dropTempView("some_rows")
