@@ -24,8 +24,8 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _SILENT = frozenset(
     "script style noscript template head title svg math iframe object canvas audio video select textarea button datalist".split()
 )
-_BESIDE = frozenset("nav footer aside form menu dialog search".split())
-#: Words in class, id and role attributes that mark a part beside the article.
+_BESIDE = frozenset("nav footer aside menu dialog search".split())
+#: Words in class, id and role attributes that name a part beside the article, or a wrapper of the whole page.
 _BESIDE_NAMES = frozenset(
     "ad ads adv advert advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb"
     " breadcrumbs sidebar sidenav aside complementary footer foot masthead topbar cookie cookies consent gdpr notice alert popup"
@@ -34,42 +34,61 @@ _BESIDE_NAMES = frozenset(
 )
 #: Tags around the main text often name what else is on the page; for them only these words count.
 _MARKS = {"html": frozenset(), "body": frozenset(), "main": frozenset(), "article": frozenset("ad comment reply promo sponsored".split())}
+#: Names such as has-sidebar or comments-open tell what else a page has, not what the element is.
+_STATE = re.compile("(?:has|no|with|without)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
 
 #: Labelled blocks, made up for training: words and link share of the block, of the one before and of the one
-#: after, whether it lies in an article, whether it lies in a part beside it, and whether it belongs to the main text.
+#: after, whether it lies in an article, whether it lies in a part beside it, the share of the page's text in the
+#: named part around it (1 without one), how much text stands around that part, as a share of both (0 without
+#: one), and whether it belongs to the main text.
 TRAINING = np.array(
     [
-        (0, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0),
-        (1, 1.0, 0, 0.0, 1, 1.0, 0, 1, 0),
-        (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0),
-        (2, 1.0, 1, 1.0, 14, 0.0, 0, 1, 0),
-        (12, 0.0, 2, 1.0, 9, 0.0, 0, 1, 0),
-        (40, 0.0, 12, 0.0, 9, 0.0, 0, 1, 0),
-        (90, 0.1, 60, 0.0, 30, 0.0, 0, 1, 0),
-        (25, 0.0, 80, 0.0, 60, 0.0, 1, 1, 0),
-        (3, 0.0, 80, 0.0, 60, 0.0, 1, 1, 0),
-        (2, 1.0, 40, 0.0, 2, 1.0, 1, 1, 0),
-        (60, 0.0, 70, 0.0, 0, 0.0, 1, 1, 0),
-        (8, 0.0, 12, 0.0, 60, 0.0, 1, 0, 1),
-        (1, 0.0, 60, 0.0, 40, 0.0, 1, 0, 1),
-        (1, 0.0, 8, 0.0, 10, 0.0, 1, 0, 1),
-        (1, 1.0, 40, 0.0, 50, 0.0, 1, 0, 1),
-        (6, 1.0, 1, 0.0, 1, 1.0, 1, 0, 1),
-        (50, 0.0, 8, 0.0, 70, 0.0, 1, 0, 1),
-        (120, 0.1, 50, 0.0, 10, 0.2, 1, 0, 1),
-        (30, 0.4, 90, 0.0, 12, 0.0, 1, 0, 1),
-        (9, 0.0, 2, 1.0, 60, 0.0, 0, 0, 1),
-        (45, 0.0, 9, 0.0, 80, 0.0, 0, 0, 1),
-        (80, 0.1, 45, 0.0, 4, 0.0, 0, 0, 1),
-        (4, 0.0, 80, 0.0, 70, 0.0, 0, 0, 1),
-        (60, 0.0, 1, 1.0, 1, 1.0, 0, 0, 1),
-        (22, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
-        (5, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
-        (3, 1.0, 4, 1.0, 3, 1.0, 0, 0, 0),
-        (1, 1.0, 60, 0.0, 2, 1.0, 0, 0, 0),
-        (7, 0.9, 50, 0.0, 6, 1.0, 0, 0, 0),
-        (14, 0.8, 8, 1.0, 90, 0.0, 0, 0, 0),
-        (35, 0.9, 3, 1.0, 2, 0.5, 0, 0, 0),
+        (0, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1.0, 0.0, 0),
+        (1, 1.0, 0, 0.0, 1, 1.0, 0, 1, 1.0, 0.0, 0),
+        (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 1.0, 0.0, 0),
+        (2, 1.0, 1, 1.0, 14, 0.0, 0, 1, 1.0, 0.0, 0),
+        (12, 0.0, 2, 1.0, 9, 0.0, 0, 1, 1.0, 0.0, 0),
+        (40, 0.0, 12, 0.0, 9, 0.0, 0, 1, 1.0, 0.0, 0),
+        (90, 0.1, 60, 0.0, 30, 0.0, 0, 1, 1.0, 0.0, 0),
+        (25, 0.0, 80, 0.0, 60, 0.0, 1, 1, 1.0, 0.0, 0),
+        (3, 0.0, 80, 0.0, 60, 0.0, 1, 1, 1.0, 0.0, 0),
+        (2, 1.0, 40, 0.0, 2, 1.0, 1, 1, 1.0, 0.0, 0),
+        (60, 0.0, 70, 0.0, 0, 0.0, 1, 1, 1.0, 0.0, 0),
+        (8, 0.0, 12, 0.0, 60, 0.0, 1, 0, 1.0, 0.0, 1),
+        (1, 0.0, 60, 0.0, 40, 0.0, 1, 0, 1.0, 0.0, 1),
+        (1, 0.0, 8, 0.0, 10, 0.0, 1, 0, 1.0, 0.0, 1),
+        (1, 1.0, 40, 0.0, 50, 0.0, 1, 0, 1.0, 0.0, 1),
+        (6, 1.0, 1, 0.0, 1, 1.0, 1, 0, 1.0, 0.0, 1),
+        (50, 0.0, 8, 0.0, 70, 0.0, 1, 0, 1.0, 0.0, 1),
+        (120, 0.1, 50, 0.0, 10, 0.2, 1, 0, 1.0, 0.0, 1),
+        (30, 0.4, 90, 0.0, 12, 0.0, 1, 0, 1.0, 0.0, 1),
+        (9, 0.0, 2, 1.0, 60, 0.0, 0, 0, 1.0, 0.0, 1),
+        (45, 0.0, 9, 0.0, 80, 0.0, 0, 0, 1.0, 0.0, 1),
+        (80, 0.1, 45, 0.0, 4, 0.0, 0, 0, 1.0, 0.0, 1),
+        (4, 0.0, 80, 0.0, 70, 0.0, 0, 0, 1.0, 0.0, 1),
+        (60, 0.0, 1, 1.0, 1, 1.0, 0, 0, 1.0, 0.0, 1),
+        (22, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1.0, 0.0, 1),
+        (5, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1.0, 0.0, 1),
+        (3, 1.0, 4, 1.0, 3, 1.0, 0, 0, 1.0, 0.0, 0),
+        (1, 1.0, 60, 0.0, 2, 1.0, 0, 0, 1.0, 0.0, 0),
+        (7, 0.9, 50, 0.0, 6, 1.0, 0, 0, 1.0, 0.0, 0),
+        (14, 0.8, 8, 1.0, 90, 0.0, 0, 0, 1.0, 0.0, 0),
+        (35, 0.9, 3, 1.0, 2, 0.5, 0, 0, 1.0, 0.0, 0),
+        (3, 0.0, 12, 0.0, 9, 0.0, 0, 0, 0.02, 0.98, 0),
+        (40, 0.0, 60, 0.0, 30, 0.0, 0, 0, 0.1, 0.9, 0),
+        (90, 0.1, 60, 0.0, 45, 0.0, 0, 0, 0.5, 0.5, 0),
+        (60, 0.0, 70, 0.0, 50, 0.0, 0, 0, 0.85, 0.15, 0),
+        (30, 0.0, 2, 1.0, 50, 0.0, 0, 0, 0.1, 0.0, 0),
+        (12, 0.0, 40, 0.0, 0, 0.0, 0, 0, 0.2, 0.0, 0),
+        (2, 0.0, 80, 0.0, 60, 0.0, 1, 0, 0.02, 0.98, 0),
+        (25, 0.0, 80, 0.0, 60, 0.0, 1, 0, 0.2, 0.8, 0),
+        (70, 0.0, 40, 0.0, 60, 0.0, 1, 0, 0.8, 0.2, 0),
+        (8, 0.0, 2, 1.0, 60, 0.0, 0, 0, 0.95, 0.02, 1),
+        (60, 0.0, 8, 0.0, 70, 0.0, 0, 0, 0.9, 0.0, 1),
+        (45, 0.1, 60, 0.0, 2, 1.0, 0, 0, 0.8, 0.0, 1),
+        (50, 0.0, 9, 0.0, 60, 0.0, 1, 0, 0.9, 0.03, 1),
+        (5, 0.0, 50, 0.0, 60, 0.0, 1, 0, 0.85, 0.0, 1),
+        (2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0.9, 0.0, 0),
     ]
 )
 
@@ -80,6 +99,17 @@ class Block(NamedTuple):
     linked: float
     in_article: bool
     beside: bool
+    share: float
+    apart: float
+
+
+def _name(tag: str, attrs: list[tuple[str, str | None]]) -> str | None:
+    """The first name of an element that may mark it as beside the article; a form may also hold the whole page."""
+    marks = _MARKS.get(tag, _BESIDE_NAMES)
+    for name in " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split():
+        if not marks.isdisjoint(re.findall("[a-z]+", name)) and not _STATE.fullmatch(name):
+            return name
+    return tag if tag == "form" else None
 
 
 class _Blocks(HTMLParser):
@@ -87,12 +117,14 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []
+        self.open: list[tuple[str, bool, bool, int]] = []
+        #: Named parts by the part around them and their name; part 0 is the page.
+        self.named: dict[tuple[int, str], int] = {}
         self.counts: dict[str, int] = {}
         self.silent: list[str] = []
         self.parts: list[str] = []
         self.links, self.linked = 0, 0
-        self.blocks: list[Block] = []
+        self.found: list[tuple[str, int, float, bool, bool, int]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
@@ -105,13 +137,16 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in _BLOCKS:
             self.end_block()
-            in_article, beside = self.open[-1][1:] if self.open else (False, False)
-            names = re.findall("[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
+            in_article, beside, part = self.place()
+            if tag == "main":
+                beside, part = False, 0
             hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
             beside |= tag in _BESIDE or hidden or (tag == "header" and not in_article)
-            beside |= not _MARKS.get(tag, _BESIDE_NAMES).isdisjoint(names)
+            name = _name(tag, attrs)
+            if name:
+                part = self.named.setdefault((part, name), len(self.named) + 1)
             if tag not in _EMPTY:
-                self.open.append((tag, in_article or tag in ("article", "main"), beside))
+                self.open.append((tag, in_article or tag in ("article", "main"), beside, part))
                 self.counts[tag] = self.counts.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -138,12 +173,15 @@ class _Blocks(HTMLParser):
             if self.links:
                 self.linked += len(data.split())
 
+    def place(self) -> tuple[bool, bool, int]:
+        """Whether the text here lies in an article and in a part beside it, and the named part around it."""
+        return self.open[-1][1:] if self.open else (False, False, 0)
+
     def end_block(self) -> None:
         if self.parts:
             words = "".join(self.parts).split()
             if words:
-                in_article, beside = self.open[-1][1:] if self.open else (False, False)
-                self.blocks.append(Block(" ".join(words), len(words), min(1.0, self.linked / len(words)), in_article, beside))
+                self.found.append((" ".join(words), len(words), min(1.0, self.linked / len(words)), *self.place()))
             self.parts.clear()
         self.linked = 0
 
@@ -154,14 +192,36 @@ def text_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    weights = _part_weights(parser)
+    return [Block(*found, *weights[part]) for *found, part in parser.found]
+
+
+def _part_weights(parser: _Blocks) -> list[tuple[float, float]]:
+    """For each named part, its share of the page's text, and the share of the text around it in both.
+
+    A wrapper holds nearly all text and has next to none around it; a sidebar or
+    a list of comments stands in or beside other text. Links and parts beside the
+    article don't count as text. Parts of one name in the same place count as one.
+    """
+    around = [0, *(outer for outer, _ in parser.named)]
+    own = [0.0] * len(around)
+    for _, words, linked, _, beside, part in parser.found:
+        own[part] += 0 if beside else words * (1 - linked)
+    held, rest = own.copy(), [0.0] * len(around)
+    for part in range(len(around) - 1, 0, -1):
+        held[around[part]] += held[part]
+    weights = [(1.0, 0.0)]
+    for part in range(1, len(around)):
+        rest[part] = rest[around[part]] + own[around[part]]
+        weights.append((held[part] / held[0], rest[part] / (held[part] + rest[part])) if held[part] else (0.0, 1.0))
+    return weights
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
-    """Word count and link share of each block and of its neighbours, and where it lies."""
+    """Word count and link share of each block and of its neighbours, where it lies, and the weight of its named part."""
     own = np.array([(b.words, b.linked) for b in blocks], float).reshape(-1, 2)
     around = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])
-    place = np.array([(b.in_article, b.beside) for b in blocks], float).reshape(-1, 2)
+    place = np.array([(b.in_article, b.beside, b.share, b.apart) for b in blocks], float).reshape(-1, 4)
     return np.hstack([own, around[:-2], around[2:], place])
 
 

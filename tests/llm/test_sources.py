@@ -79,6 +79,25 @@ def test_main_text(html, text):
     assert main_text(html, fit_block_tree()) == text
 
 
+ARTICLE = "<h1>A title</h1><p>" + "word " * 40 + "</p><p>Short.</p><p>" + "more " * 60 + "</p>"
+ASIDE = '<div class="sidebar"><p>' + "other " * 15 + "</p></div>"
+
+
+@pytest.mark.parametrize("names", ["layout has-sidebar", "no-sidebar", "comments-open", "sidebar-layout", "page widget"])
+@pytest.mark.parametrize("tag", ["main", "article", "section"])
+def test_wrappers_named_after_what_they_hold_keep_the_article(names, tag):
+    html = f'<nav><a>Home</a></nav><div class="{names}"><{tag}>{ARTICLE}</{tag}>{ASIDE}</div><footer>All rights</footer>'
+    want = "\n".join(["A title", " ".join(["word"] * 40), "Short.", " ".join(["more"] * 60)])
+    assert main_text(html, fit_block_tree()) == want
+    assert main_text(f"<form id='all'>{html}</form>", fit_block_tree()) == want
+
+
+def test_long_comments_stay_out():
+    comments = "<div id='comments'>" + ("<div class='comment'><p>" + "reply " * 50 + "</p></div>") * 8 + "</div>"
+    text = main_text(f"<div class='has-sidebar'>{ARTICLE}{comments}</div>", fit_block_tree())
+    assert text.startswith("A title") and "more more" in text and "reply" not in text
+
+
 def mixed(spark, rows, **options):
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id bigint, source string, text string, size string, target int")
     return mix_sources(docs, **options)
