@@ -28,19 +28,27 @@ _HINTS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9]", "phone": "\\+[0-
 CANDIDATES = {
     "email": r"(?<!\S)[\p{L}\p{N}._%+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[\p{L}\p{N}-]{1,64}+(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[\p{L}\p{N}-]{1,64}+)++",
     "card": r"(?<![\p{L}\p{N}+])[0-9]{3,6}+(?:[\x20./-]{1,3}[0-9]{2,7}+){2,4}+(?![\p{L}\p{N}])",
-    "phone": r"(?<![\p{L}\p{N}+])(?:\([0-9]{2,5}\)|00?[0-9]{1,4}+|[0-9]{3}+)[\x20./-]{0,2}+[0-9]{3,4}+(?:[\x20./-]{1,2}[0-9]{2,5}+)++(?![\p{L}\p{N}])",
+    # Up to 15 digits in groups of any size, or in none; a longer run is cut between groups.
+    "phone": r"(?<![\p{L}\p{N}+])\(?[0-9](?:[\x20()./-]{0,3}[0-9]){5,14}(?![\p{L}\p{N}])",
 }
-_HINTS_WIDE = {"email": r"@|\(at\)|\[at\]", "card": "[0-9]{3}", "phone": "[0-9]{3}"}
+_HINTS_WIDE = {"email": r"@|\(at\)|\[at\]", "card": "[0-9]{3}", "phone": r"[0-9](?:[\x20()./-]{0,3}[0-9]){5}"}
 
 #: Code points of context on either side of a candidate.
 _CONTEXT = 40
 _NEAR = {
-    "says_phone": r"(?i)\b(?:tel|telefon|teléfono|téléphone|phone|call|fax|mobile|móvil|handy|whatsapp|sms|dial|ring)\b",
+    "says_phone": r"(?i)\b(?:tel|telefon|teléfono|téléphone|phone|call|appele[rz]|fax|mobile|móvil|handy|whatsapp|sms|dial|ring)\b",
     "says_card": r"(?i)\b(?:card|visa|mastercard|amex|credit|karte|carte|tarjeta|paid with|cvv|cvc)\b",
     "says_mail": r"(?i)\b(?:e-?mail|mail|write|contact|reach|address|correo|courriel|schreib\w*)\b",
-    "says_number": r"(?i)\b(?:order|invoice|isbn|issn|version|ticket|serial|part|sku|item|ref|reference|page|pages|build|lot|score|year)\b",
+    "says_number": r"(?i)\b(?:order|invoice|isbn|issn|version|ticket|serial|part|sku|item|ref|reference|page|pages|build|lot|scores?|year)\b",
 }
-FEATURES = ("digits", "length", "groups", "luhn", "parenthesis", "slashes", "is_email", "is_card", "is_phone", *_NEAR)
+#: Dates, decimal numbers and pairs of years, which are digit groups too.
+_DATED = (
+    r"^(?:(?:19|20)[0-9]{2}[\x20./-]+[0-9]{1,2}[\x20./-]+[0-9]{1,2}|[0-9]{1,2}[\x20./-]+[0-9]{1,2}[\x20./-]+(?:19|20)[0-9]{2}"
+    r"|[0-9]+\.[0-9]+|(?:19|20)[0-9]{2}[\x20./-]+(?:19|20)[0-9]{2}|(?:19|20)[0-9]{6})(?:[^0-9].*)?$"
+)
+FEATURES = (
+    "digits", "length", "groups", "luhn", "parenthesis", "slashes", "trunk", "dated", "is_email", "is_card", "is_phone", *_NEAR
+)
 
 #: Made-up examples that the trees learn from: kind, text before, candidate, text after, and 1 for personal data.
 EXAMPLES = [
@@ -61,7 +69,32 @@ EXAMPLES = [
     ("phone", "fax ", "(030) 5550-104", ".", 1),
     ("phone", "teléfono ", "0034 555 01 07", "", 1),
     ("phone", "dial ", "001 555 010 0108", " now", 1),
+    ("phone", "appelez le ", "06 12 34 56 78", " ce soir", 1),
+    ("phone", "téléphone ", "01.23.45.67.89", "", 1),
+    ("phone", "we met and ", "06 98 76 54 32", " is mine", 1),
+    ("phone", "mobile ", "0170 5550102", " from noon", 1),
+    ("phone", "he wrote down ", "0170 5550108", " for me", 1),
+    ("phone", "tel ", "(030) 5550104", " office", 1),
+    ("phone", "we are at ", "(030) 5550109", " all day", 1),
+    ("phone", "call ", "555-0123", " after six", 1),
+    ("phone", "phone ", "5550123", "", 1),
+    ("phone", "sms ", "01705550102", " any time", 1),
+    ("phone", "it says ", "01705550107", " on the door", 1),
+    ("phone", "ring ", "5550100123", " twice", 1),
     ("phone", "the order ", "100 2000 300", " was sent", 0),
+    ("phone", "order ", "5550123", " was sent", 0),
+    ("phone", "invoice ", "0170555010", " is due", 0),
+    ("phone", "ticket ", "06 12 34 56 78", " is closed", 0),
+    ("phone", "they sold ", "5550123", " of them", 0),
+    ("phone", "it took ", "1234567890", " steps", 0),
+    ("phone", "rows ", "12 34 56 78 90", " of the table", 0),
+    ("phone", "scores were ", "555-0123", " then", 0),
+    ("phone", "born on ", "05.11.2024", " at noon", 0),
+    ("phone", "call me on ", "2024-11-05", " at noon", 0),
+    ("phone", "call before ", "05/11/2024", " please", 0),
+    ("phone", "from ", "1999-2004", " onwards", 0),
+    ("phone", "the ratio is ", "3.14159265", " or so", 0),
+    ("phone", "as of ", "20241105", " it holds", 0),
     ("phone", "invoice ", "001 2024 115", " is due", 0),
     ("phone", "isbn ", "978 0306 40615", " in print", 0),
     ("phone", "ref ", "555-010-0123", " closed", 0),
@@ -171,6 +204,8 @@ def _with_features(candidates: DataFrame) -> DataFrame:
             "luhn": passes_luhn(_digits(span)).cast("double"),
             "parenthesis": span.contains("(").cast("double"),
             "slashes": span.contains("/").cast("double"),
+            "trunk": (span.rlike("^\\(?0") & F.length(_digits(span)).between(9, 15)).cast("double"),
+            "dated": span.rlike(_DATED).cast("double"),
             **{f"is_{k}": (F.col("kind") == k).cast("double") for k in ("email", "card", "phone")},
             **{name: around.rlike(words).cast("double") for name, words in _NEAR.items()},
         }

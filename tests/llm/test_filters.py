@@ -90,6 +90,20 @@ def test_loose_personal_data_is_found_by_context(spark):
     assert "(555) 010-0123" in found[0] and found[1] == ["kim (at) example (dot) org"] and found[2] == found[3] == []
 
 
+@pytest.mark.parametrize("before", ["Please call me on ", "tel ", "My phone: "])
+def test_local_phone_numbers_of_any_grouping_are_found(spark, before):
+    # All numbers are made up.
+    numbers = ["06 12 34 56 78", "0170 5550102", "(030) 5550104", "555-0123", "5550123", "01705550102", "555 010 0123", "01.23.45.67.89"]
+    texts = [f"{before}{x}{end}" for x in numbers for end in (" today", ".", " 2nd floor")]
+    others = ["on 2024-11-05 it rained", "order 5550123 was sent", "call on 05.11.2024", "pi is 3.14159265 or so", "we counted 1234567 of them", "1" * 40]
+    docs = spark.createDataFrame(list(enumerate(texts + others)), "doc_id bigint, text string")
+    found = {r["doc_id"]: [(x["start"], x["end"]) for x in r["added"]] for r in find_personal_data(docs).collect()}
+    for i, text in enumerate(texts):
+        start, end = len(before), len(before) + len(numbers[i // 3])
+        assert any(a <= start and b >= end for a, b in found[i]), text
+    assert [others[i - len(texts)] for i, x in found.items() if i >= len(texts) and x] == []
+
+
 def test_items_are_found_in_long_documents(spark):
     item = [" ".join(f"i{n}w{k}" for k in range(n)) for n in (6, 12, 30, 100)]
     noise = " ".join(f"n{k}" for k in range(4000))
