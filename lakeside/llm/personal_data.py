@@ -26,7 +26,9 @@ PATTERNS = {
 _HINTS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9]", "phone": "\\+[0-9]"}
 #: Wider patterns, which also propose spans that look like a kind without keeping to its form.
 CANDIDATES = {
-    "email": r"(?<!\S)[\p{L}\p{N}._%+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[\p{L}\p{N}-]{1,64}+(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[\p{L}\p{N}-]{1,64}+)++",
+    "email": r"(?<!\S)[\p{L}\p{N}._%+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[\p{L}\p{N}-]{1,64}+\x20?(?:\.|\(dot\)|\[dot\])\x20?[\p{L}\p{N}-]{1,64}+"
+    # After a whole domain, a full stop and a space end the sentence.
+    r"(?:(?:\x20?\.|\x20\.\x20|\x20?(?:\(dot\)|\[dot\])\x20?)[\p{L}\p{N}-]{1,64}+)*+",
     "card": r"(?<![\p{L}\p{N}+])[0-9]{3,6}+(?:[\x20./-]{1,3}[0-9]{2,7}+){2,4}+(?![\p{L}\p{N}])",
     # Up to 15 digits in groups of any size, or in none; a longer run is cut between groups.
     "phone": r"(?<![\p{L}\p{N}+])\(?[0-9](?:[\x20()./-]{0,3}[0-9]){5,14}(?![\p{L}\p{N}])",
@@ -235,6 +237,10 @@ def _apart(a: Column, b: Column) -> Column:
     return (a["end"] <= b["start"]) | (b["end"] <= a["start"])
 
 
+def _within(a: Column, b: Column) -> Column:
+    return (a["start"] >= b["start"]) & (a["end"] <= b["end"])
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in each row of `docs(doc_id, text)`.
 
@@ -245,7 +251,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     of 10 to 15 digits. `added` holds looser forms, such as written-out
     addresses and local phone numbers: wide patterns propose overlapping spans,
     and boosted trees judge them by form and context. Of overlapping ones the
-    best stays; none overlaps `base`. NULL and empty texts have no spans.
+    best stays; none lies within a span of `base`, but one may reach beyond it,
+    as the whole of an address of which only a part keeps to the exact form.
+    NULL and empty texts have no spans.
     """
     model, least = fit_candidate_model(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
@@ -258,7 +266,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             F.when(text.rlike("[0-9@]|at[)\\]]"), F.struct(base.alias("base"), wide.alias("wide"))).alias("found"),
         )
     )
-    fresh = F.filter("found.wide", lambda x: F.forall("found.base", lambda b: _apart(x, b)))
+    fresh = F.filter("found.wide", lambda x: ~F.exists("found.base", lambda b: _within(x, b)))
     limit = reduce(lambda c, k: c.when(F.col("kind") == k, least[k]), least, F.when(F.lit(False), 1.0))
     scored = model.transform(_with_features(searched.select("row", F.inline(fresh))))
     chosen = (

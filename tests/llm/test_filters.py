@@ -104,6 +104,16 @@ def test_local_phone_numbers_of_any_grouping_are_found(spark, before):
     assert [others[i - len(texts)] for i, x in found.items() if i >= len(texts) and x] == []
 
 
+def test_addresses_that_reach_beyond_an_exact_part_are_found_whole(spark):
+    # All addresses are made up.
+    texts = ["write to jörg@example.de please", "mail info@shop.müller.example. Thanks", "write to kim@example.org. Thanks. Bye"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = {r["doc_id"]: r for r in find_personal_data(docs).collect()}
+    spans = lambda i, kind: [texts[i][x["start"] : x["end"]] for x in rows[i][kind]]
+    assert [spans(i, "added") for i in range(3)] == [["jörg@example.de"], ["info@shop.müller.example"], []]
+    assert [spans(i, "base") for i in range(3)] == [["rg@example.de"], ["info@shop.m"], ["kim@example.org"]]
+
+
 def test_items_are_found_in_long_documents(spark):
     item = [" ".join(f"i{n}w{k}" for k in range(n)) for n in (6, 12, 30, 100)]
     noise = " ".join(f"n{k}" for k in range(4000))
