@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeside.llm.joins import small_side
 from lakeside.llm.text import let, lines, shingles, words
 from lakeside.session import cut_lineage, read_table
 
@@ -46,6 +47,26 @@ def text_measures(text: Column) -> Column:
     )
 
 
+def texts_with_own_words(docs: DataFrame, least: int, width: int = 5) -> DataFrame:
+    """`host` and `text_key` of texts with at least `least` words in a row that no other text of the host has.
+
+    Of texts that share such words, the one with the smallest key has them, so a
+    group of copies counts once. An edited word makes `width` new runs of words,
+    `least` new words in a row make `width - 1` more than there are words.
+    """
+    edge = F.array_repeat(F.lit(""), width - 1)
+    runs = shingles(F.concat(edge, words(F.lower("text")), edge), width)
+    first = (
+        docs.select("host", "text_key", F.posexplode(runs).alias("at", "run"))
+        .groupBy("host", "run")
+        .agg(F.min(F.struct("text_key", "at")).alias("first"))
+    )
+    held = first.groupBy("host", "first.text_key").agg(F.sort_array(F.collect_list("first.at")).alias("places"))
+    more = least + width - 2
+    in_a_row = lambda at, k: F.coalesce(F.get("places", k + more) == at + more, F.lit(False))
+    return held.where(F.exists(F.transform("places", in_a_row), lambda x: x)).select("host", "text_key")
+
+
 def judge_documents(
     docs: DataFrame,
     host: str = "source",
@@ -64,20 +85,22 @@ def judge_documents(
 
     Boilerplate is a line, compared by a hash of its trimmed lower-case form,
     that more than `max_docs` documents of a host hold beside text of their
-    own, which makes up at least half of them. Lines that only copies of one
-    document share don't count: choosing among copies is left to deduplication.
+    own: half of their characters, or `min_words` words in a row that no other
+    such document has. Lines that only copies of one document share don't
+    count, edited copies included: choosing among them is left to deduplication.
 
     Hosts with most of the rows are no hot key, since counts are per host and
     line and are added up before the shuffle. NULL texts fail, NULL hosts are
     one host.
     """
+    host_key = F.coalesce(F.xxhash64(host), F.lit(0)).alias("host")
     trimmed = F.transform(lines(F.col("text")), lambda x: F.btrim(x, F.lit(" \t\n\r\x0b\x0c")))
     measured = cut_lineage(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.xxhash64("text").alias("text_key"),
-            F.coalesce(F.xxhash64(host), F.lit(0)).alias("host"),
+            host_key,
             text_measures(F.col("text")).alias("m"),
             let(
                 F.filter(trimmed, lambda x: x != ""),
@@ -102,12 +125,17 @@ def judge_documents(
         .agg(F.sum("chars").alias("chars"))
     )
     chars = F.aggregate("held.chars", F.lit(0).cast("bigint"), lambda a, x: a + x)
-    carriers = (
+    sizes = cut_lineage(
         shared.groupBy("row")
         .agg(F.sum("chars").alias("common"))
-        .join(measured.select("row", chars.alias("all")), "row")
-        .where(2 * F.col("common") <= F.col("all"))
+        .join(measured.select("row", "host", "text_key", chars.alias("all")), "row")
+        .select("row", "host", "text_key", (2 * F.col("common") <= F.col("all")).alias("half_own"))
     )
+    filled = sizes.where("NOT half_own").select("host", "text_key").distinct()
+    texts = docs.select(host_key, F.xxhash64("text").alias("text_key"), "text")
+    own = texts_with_own_words(texts.join(small_side(filled), ["host", "text_key"], "left_semi"), min_words)
+    one_each = sizes.where("NOT half_own").groupBy("host", "text_key").agg(F.min("row").alias("row"))
+    carriers = sizes.where("half_own").select("row").union(one_each.join(own, ["host", "text_key"], "left_semi").select("row"))
     boilerplate = (
         shared.join(carriers, "row", "left_semi").groupBy("host", "line").count().where(F.col("count") > max_docs).drop("count")
     )

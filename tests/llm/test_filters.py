@@ -45,6 +45,20 @@ def test_only_documents_of_boilerplate_are_depleted(spark):
     assert [r["doc_id"] for r in judge_documents(docs).where("NOT kept").collect()] == [100]
 
 
+def test_hosts_of_mostly_boilerplate_are_depleted_but_copies_are_not(spark):
+    said = lambda name, n: " ".join(f"{name}x{k}" for k in range(n))
+    menu = "\n".join(said(f"menu{k}", 12) for k in range(9))
+    pages = [(i, f"{menu}\n{said(f'page{i // 2}', 12)}", "menus") for i in range(80)]  # each page twice
+    article = [said(f"line{k}", 12).split() for k in range(10)]
+    copies = []
+    for i in range(150):
+        edited = [list(x) for x in article]
+        edited[i % 10][i // 10 % 12] = f"edit{i}"
+        copies.append((1000 + i, "\n".join(map(" ".join, edited)), "copies"))
+    docs = spark.createDataFrame(pages + copies, "doc_id bigint, text string, source string")
+    assert sorted(r["doc_id"] for r in judge_documents(docs).where("NOT kept").collect()) == list(range(80))
+
+
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
