@@ -1,11 +1,11 @@
-"""JSON column functions.
-
-Spark's `try_parse_json` accepts trailing text after the first value and bare
-scalars. A stricter test is needed where only a whole-text object or array
-counts as JSON: the text is wrapped as the first element of a two-element
-array whose second element is a marker string. The text is a single whole
-JSON document exactly when that wrapper parses, holds two elements and ends
-with the marker. This costs one parse per row.
+"""JSON column functions over text.
+
+Spark's own functions read the first value of a text and ignore what follows.
+Here a text counts as JSON only if it is one valid object or array from end to
+end. To prove where the value ends, the text is parsed as the first element of
+an array whose second element is a hash of the text: only a text that is exactly
+one value puts its own hash there. Members are then read from the text itself, so
+repeated keys (the first counts) and texts of any size are fine.
 """
 
 from __future__ import annotations
@@ -13,73 +13,71 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The marker is written into the wrapper as a JSON escape and compared decoded.
-_MARKER_JSON = "\\u0001end"
-_MARKER = "\u0001end"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": "2147483647"}
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_document(text: Column | str) -> Column:
-    """Variant of a text that is one whole JSON object or array, else NULL."""
-    t = _col(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{_MARKER_JSON}"]')))
-    first = F.variant_get(wrapped, "$[0]", "variant")
-    first_kind = F.schema_of_variant(first)
-    ok = (
-        (F.variant_get(wrapped, "$[1]", "string") == F.lit(_MARKER))
-        & F.variant_get(wrapped, "$[2]", "variant").isNull()
-        & (first_kind.startswith("OBJECT") | first_kind.startswith("ARRAY"))
-    )
-    return F.when(t.isNotNull() & ok, first)
+def _whole(text: Column | str, start: str) -> Column:
+    """True when the text is one valid JSON value that begins with one of the characters in `start`."""
+    text = _col(text)
+    own = F.xxhash64(text).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), own, F.lit("]")), "array<string>", _STRICT)
+    whole = F.when(text.rlike(rf"^[ \t\r\n]*[{start}]"), F.get(parsed, F.lit(1)) == own)
+    return F.coalesce(whole, F.lit(False))
 
 
 def is_document(text: Column | str) -> Column:
-    """True when the text is one whole JSON object or array, of any size; false otherwise, NULL included."""
-    return is_array(text) | is_object(text)
+    """True when the text is one whole JSON object or array; false otherwise, NULL included."""
+    return _whole(text, r"\[\{")
 
 
 def is_array(text: Column | str) -> Column:
-    """True when the text is one whole JSON array, of any size."""
-    return F.coalesce((_whole(text) == 2) & F.json_array_length(_col(text)).isNotNull(), F.lit(False))
+    """True when the text is one whole JSON array."""
+    return _whole(text, r"\[")
 
 
 def is_object(text: Column | str) -> Column:
-    """True when the text is one whole JSON object, of any size."""
-    return F.coalesce((_whole(text) == 2) & _col(text).rlike(r"^\s*\{"), F.lit(False))
+    """True when the text is one whole JSON object."""
+    return _whole(text, r"\{")
 
 
-def _whole(text: Column | str) -> Column:
-    """Length of the wrapper array: 2 when the text is one whole value."""
-    return F.json_array_length(F.concat(F.lit("["), _col(text), F.lit(f',"{_MARKER_JSON}"]')))
+def _written(text: Column | str, path: str) -> Column:
+    """The value at `path` as it is written in a text that is JSON: strings keep their quotes, null is NULL."""
+    return F.get_json_object(F.concat(F.lit("["), _col(text), F.lit("]")), "$[*]" + path.removeprefix("$"))
 
 
-def scalar_text(doc: Column, path: str) -> Column:
-    """The JSON scalar at `path` of a parsed document, as text.
+def json_value(text: Column | str, path: str) -> Column:
+    """The JSON scalar at `path` of a text that is JSON, as text.
 
     Missing members, JSON null, objects and arrays all give NULL.
     """
-    v = F.variant_get(doc, path, "variant")
-    kind = F.schema_of_variant(v)
-    return F.when(
-        ~(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == F.lit("VOID"))),
-        F.variant_get(v, "$", "string"),
+    written = _written(text, path)
+    return F.when(written.startswith('"'), F.get_json_object(F.concat(F.lit("["), written, F.lit("]")), "$[0]")).when(
+        ~written.rlike(r"^[\[\{]") & (written != "null"), written
     )
 
 
 def json_query(text: Column | str, path: str) -> Column:
-    """The JSON object or array at `path` of a text, as a variant; NULL for scalars and missing members."""
-    found = F.try_variant_get(F.try_parse_json(_col(text)), path, "variant")
-    return F.when(F.schema_of_variant(found).rlike("^(OBJECT|ARRAY)<"), found)
+    """The JSON object or array at `path` of a text that is JSON, as text; NULL for scalars and missing members."""
+    written = _written(text, path)
+    return F.when(written.rlike(r"^[\[\{]"), written)
+
+
+def open_json(text: Column | str) -> Column:
+    """The members of a text that is one JSON object as a map from name to text, in order; else NULL.
+
+    Nested values are JSON text, JSON null is NULL.
+    """
+    return F.when(is_object(text), F.from_json(_col(text), "map<string,string>", _STRICT))
 
 
 def vector_from_json(array: Column, size: int) -> Column:
-    """A variant array of exactly `size` numbers as 32-bit floats, else NULL."""
-    numeric = F.schema_of_variant(array).rlike(r"^ARRAY<(BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\s*\d+\))>$")
-    vector = F.try_variant_get(array, "$", "array<float>")
-    return F.when(numeric & (F.size(vector) == size) & F.forall(vector, lambda x: x.isNotNull()), vector)
+    """A JSON array text of exactly `size` numbers as 32-bit floats, else NULL."""
+    vector = F.from_json(F.when(~array.contains('"'), array), "array<float>", _STRICT)
+    return F.when((F.size(vector) == size) & F.forall(vector, lambda x: x.isNotNull()), vector)
 
 
 LABEL_PATHS = {
@@ -97,5 +95,5 @@ def label_fields(label: Column | str) -> Column:
     NULL when the label is not a whole JSON document or the value is not a
     scalar.
     """
-    doc = parse_document(label)
-    return F.struct(*[scalar_text(doc, p).alias(n) for n, p in LABEL_PATHS.items()])
+    document = F.when(is_document(label), _col(label))
+    return F.struct(*[json_value(document, p).alias(n) for n, p in LABEL_PATHS.items()])

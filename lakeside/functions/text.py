@@ -63,8 +63,7 @@ def embedding_text(name: Column | str, description: Column | str) -> Column:
 
 def full_name(*parts: Column | str) -> Column:
     """Name parts joined by single spaces; NULL and empty parts are skipped."""
-    cols = [F.when(F.trim(_col(p)) != "", F.trim(_col(p))) for p in parts]
-    return F.concat_ws(" ", *cols)
+    return F.concat_ws(" ", *[F.when(_col(p) != "", _col(p)) for p in parts])
 
 
 def render_prompt(template: str, slots: dict[str, Column]) -> Column:

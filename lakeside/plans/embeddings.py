@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeside.functions.json import json_query, vector_from_json
+from lakeside.functions.json import is_object, json_query, vector_from_json
 from lakeside.session import cut_lineage
 
 EMBEDDING_PATH = "$.result.data[0].embedding"
@@ -17,8 +17,8 @@ def embedding_response_vectors(responses: DataFrame, dim: int = 1536) -> DataFra
     `failed`: the response holds no vector, and `failure` gives it whole.
     `bad_vector`: the vector does not consist of `dim` numbers.
     """
-    found = responses.select("id", "response", json_query("response", EMBEDDING_PATH).alias("found"))
-    is_array = F.coalesce(F.schema_of_variant("found").startswith("ARRAY"), F.lit(False))
+    found = responses.select("id", "response", json_query(F.when(is_object("response"), F.col("response")), EMBEDDING_PATH).alias("found"))
+    is_array = F.coalesce(F.col("found").startswith("["), F.lit(False))
     read = found.select("id", "response", is_array.alias("there"), vector_from_json(F.col("found"), dim).alias("embedding"))
     return read.select(
         "id",

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeside.functions.json import parse_document
+from lakeside.functions.json import is_object, open_json
 from lakeside.functions.text import embedding_text
 from lakeside.operators.external import map_calls, run_once
 from lakeside.plans.vectors import retrieval_context, usable
@@ -75,9 +75,7 @@ def choice_contents(responses: DataFrame, keys: list[str], response: str = "resp
 def expand_object(df: DataFrame, text: str, key: str, value: str) -> DataFrame:
     """One row per member when `text` is a JSON object (order kept, nested values as JSON text),
     else one row with key and value NULL."""
-    is_object = F.coalesce(F.schema_of_variant(parse_document(text)).startswith("OBJECT"), F.lit(False))
-    members = F.when(is_object, F.from_json(F.col(text), "map<string,string>"))
-    return df.select("*", F.explode_outer(members).alias(key, value))
+    return df.select("*", F.explode_outer(open_json(text)).alias(key, value))
 
 
 def chat_response_content(responses: DataFrame, keys: list[str]) -> DataFrame:
@@ -209,9 +207,9 @@ def marketing_material(requests: DataFrame, products: DataFrame, client: Callabl
     replies = cut_lineage(chat_completions(with_ctx, client, **call_options))
     content = F.try_element_at(F.from_json("response", RESPONSE_SCHEMA)["result"]["choices"], F.lit(1))["message"]["content"]
     with_content = replies.select("request_id", "error", content.alias("content"))
-    ok = F.coalesce(F.schema_of_variant(parse_document("content")).startswith("OBJECT"), F.lit(False))
+    ok = is_object("content")
     good = with_content.where(ok & F.col("error").isNull()).select(
-        "request_id", F.explode(F.from_json("content", "map<string,string>")).alias("name", "value")
+        "request_id", F.explode(open_json("content")).alias("name", "value")
     )
     bad = with_content.where(~ok | F.col("error").isNotNull()).select(
         "request_id", F.lit(None).cast("string").alias("name"),
@@ -246,7 +244,7 @@ def answer_with_retrieval(
     replies = cut_lineage(map_calls(requests, ["request"], chat, "status int, response string", **call_options))
     content = F.try_element_at(F.from_json("response", RESPONSE_SCHEMA)["result"]["choices"], F.lit(1))["message"]["content"]
     parsed = replies.select("conv_id", "turn", "embed_error", F.col("error").alias("chat_error"), content.alias("content"))
-    is_obj = F.coalesce(F.schema_of_variant(parse_document("content")).startswith("OBJECT"), F.lit(False))
+    is_obj = is_object("content")
     reply = F.when(is_obj, F.from_json("content", ANSWER_SCHEMA))
     error = F.coalesce(F.col("embed_error"), F.col("chat_error"), F.when(~is_obj, F.lit("reply is not a JSON object")))
     ids = F.filter(

@@ -36,12 +36,14 @@ def reload_failed_keys(responses: DataFrame, fetcher: Callable[[str, int], tuple
 
     `fetcher(dataset, key)` returns a status and a body or raises. Returns a
     row per key with the reply, or the error's text. Landed replies get
-    response ids after the largest one so far.
+    response ids after the largest one so far, in `responses` or in `landing`.
     """
     run_id = uuid.uuid4().hex
     called = map_calls(failed_keys(responses), ["dataset", "categoryId"], fetcher, "status int, body string", **call_options)
     fetched = cut_lineage(called.withColumn("requested_at", F.current_timestamp()))
-    last = responses.agg(F.max("response_id")).first()[0] or 0
+    landed = read_if_present(responses.sparkSession, landing)
+    ids = responses.select("response_id") if landed is None else responses.select("response_id").union(landed.select("response_id"))
+    last = ids.agg(F.max("response_id")).first()[0] or 0
     replies = consecutive_ids(fetched.where("body IS NOT NULL"), [F.col("dataset"), F.col("categoryId")], last + 1, "response_id")
     land_raw(
         replies.select(

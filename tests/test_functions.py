@@ -21,6 +21,13 @@ def test_whole_text_json_only(spark):
         '{"a":1}}': False,
         '[1,2]]': False,
         '{"a":1},{"b":2}': False,
+        "[1],2] junk": False,
+        "[1],[2]": False,
+        "[1],": False,
+        '{"a":1,"a":2}': True,
+        "{'a':1}": False,
+        "[NaN]": False,
+        "[1] //": False,
         "12": False,
         '"text"': False,
         '{"a":': False,
@@ -39,6 +46,7 @@ def test_label_fields_scalars_only(spark):
         ('{"DatasetId":null,"Sources":[{"Operation":["a"]}]}', (None, None, None, None)),
         ('{"DatasetId":"d2"} tail', (None, None, None, None)),
         ("plain text", (None, None, None, None)),
+        ('{"DatasetId":"d3","DatasetId":"d4","Sources":[{"ReportId":"{}","VisualId":"é\\"\\n","Operation":1.5}]}', ("d3", "{}", 'é"\n', "1.5")),
     ]
     df = spark.createDataFrame([(r[0],) for r in rows], "label string")
     got = [tuple(r["f"]) for r in df.select(label_fields("label").alias("f")).collect()]

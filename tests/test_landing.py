@@ -68,3 +68,7 @@ def test_failed_keys_are_fetched_again(spark, tmp_path):
     landed = spark.read.parquet(landing)
     assert len(run) == 1 and landed.where(F.col("run_id") == run[0][0]).count() == 2
     assert sorted(r[0] for r in landed.select("response_id").collect()) == [8, 9]
+    again = [reload_failed_keys(known, fetch, landing).first()["run_id"] for _ in range(2)]
+    landed = spark.read.parquet(landing)
+    assert {r["run_id"]: r["count"] for r in landed.groupBy("run_id").count().collect()} == dict.fromkeys([run[0][0], *again], 2)
+    assert sorted(r[0] for r in landed.select("response_id").collect()) == list(range(8, 14))

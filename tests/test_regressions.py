@@ -19,11 +19,11 @@ def response(spark, *rows):
 
 
 def test_json_of_any_size_and_with_repeated_keys(spark):
-    big = "[" + ",".join(['{"a": "' + "x" * 1000 + '"}'] * 18_000) + "]"
-    texts = [big, big[:-1], big + "]", '{"a": 1, "a": 2}', "[1] [2]", "[1], [2]", "12", '"[1]"', "", None, " {} "]
+    big = "[" + ",".join(['{"a": "' + "x" * 1000 + '"}'] * 25_000) + "]"
+    texts = ["[1],2] junk", big, big[:-1], big + "]", '{"a": 1, "a": 2}', "[1] [2]", "[1], [2]", "12", '"[1]"', "", None, " {} "]
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     got = df.select("i", is_array("t"), is_object("t"), is_document("t")).orderBy("i").collect()
-    kinds = ["a", "", "", "o", "", "", "", "", "", "", "o"]
+    kinds = ["", "a", "", "", "o", "", "", "", "", "", "", "o"]
     assert [tuple(r)[1:] for r in got] == [(k == "a", k == "o", k != "") for k in kinds]
 
 
