@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeside.operators.bridge import join_bridge
 from lakeside.plans.ingest import tiered_price
 from lakeside.session import read_table
 
@@ -24,6 +25,21 @@ def run_product_catalog(spark: SparkSession, root: str) -> DataFrame:
     return product_catalog(read_table(spark, root, "catalog_products"))
 
 
+def localized_catalog(products: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each product with all texts linked to it, in every language.
+
+    Many products share a text. A repeated link gives repeated rows; products
+    without a text and texts without a product drop out.
+    """
+    product = products.select(F.col("id").alias("product_id"), "product_name", "color", "category", "model_name")
+    found = join_bridge(product, links, texts.select("text_id", "culture", "description"), "product_id", "text_id")
+    return found.select(F.col("product_id").alias("id"), *product.columns[1:], "culture", "description")
+
+
+def run_localized_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return localized_catalog(*(read_table(spark, root, t) for t in ("catalog_products", "product_text_links", "product_texts")))
+
+
 def json_array_agg(df: DataFrame, order: Column, obj: Column, keys: list[str] | None = None, keep_nulls: bool = True) -> DataFrame:
     """Folds rows into one JSON array text per group (or overall), in `order`.
 
@@ -135,3 +151,8 @@ WITH s AS (
 )
 SELECT state, count(*)::BIGINT AS products, count(DISTINCT category)::BIGINT AS categories FROM s GROUP BY state
 """
+
+LOCALIZED_CATALOG_SQL = """
+SELECT p.id, p.product_name, p.color, p.category, p.model_name, t.culture, t.description
+FROM product_text_links l JOIN catalog_products p ON p.id = l.product_id JOIN product_texts t ON t.text_id = l.text_id
+"""

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeside.session import read_table
+
 
 @dataclass
 class Hierarchy:
@@ -80,3 +82,56 @@ def region_class_totals(h: Hierarchy, classes: DataFrame) -> DataFrame:
     return stacked.groupBy("class", "level", "level_code", "category").agg(
         F.count_distinct("region_code").alias("regions")
     )
+
+
+REGION_CLASSES = ["metropolitan", "mountain", "island", "coastal", "border"]
+
+
+def region_directory(regions: DataFrame) -> DataFrame:
+    """One row per specific region with the names of its parents, its classes and its cities.
+
+    A parent counts only if it is exactly one level higher; above a missing one
+    all names are NULL. The levels are joined from the top, so the small upper
+    ones are named before the many specific regions meet them.
+    """
+    at = lambda level: regions.where(F.col("level") == level)
+    above = at("country").select(F.col("region_code").alias("parent_code"), F.col("region_name").alias("country"))
+    names = ["country"]
+    for level in ("major", "basic"):
+        named = at(level).select("region_code", "parent_code", F.col("region_name").alias(f"{level}_region"))
+        names = [f"{level}_region", *names]
+        above = named.join(above, "parent_code", "left").select(F.col("region_code").alias("parent_code"), *names)
+    cities = F.array_sort(F.array_distinct(F.filter("city_names", lambda c: c.isNotNull())))
+    return (
+        at("specific")
+        .join(above, "parent_code", "left")
+        .select(
+            "region_code",
+            "region_name",
+            *names,
+            *[F.coalesce(F.exists("classes", lambda c: c.eqNullSafe(F.lit(name))), F.lit(False)).alias(name) for name in REGION_CLASSES],
+            F.coalesce(cities, F.array().cast("array<string>")).alias("cities"),
+        )
+    )
+
+
+def run_region_directory(spark: SparkSession, root: str) -> DataFrame:
+    return region_directory(read_table(spark, root, "region_hierarchy"))
+
+
+# Reference SQL (DuckDB dialect).
+
+REGION_DIRECTORY_SQL = """
+SELECT s.region_code, s.region_name, b.region_name AS basic_region, m.region_name AS major_region, c.region_name AS country,
+       coalesce(list_contains(s.classes, 'metropolitan'), false) AS metropolitan,
+       coalesce(list_contains(s.classes, 'mountain'), false) AS mountain,
+       coalesce(list_contains(s.classes, 'island'), false) AS island,
+       coalesce(list_contains(s.classes, 'coastal'), false) AS coastal,
+       coalesce(list_contains(s.classes, 'border'), false) AS border,
+       coalesce(list_sort(list_distinct(s.city_names)), []) AS cities
+FROM region_hierarchy s
+LEFT JOIN region_hierarchy b ON b.region_code = s.parent_code AND b.level = 'basic'
+LEFT JOIN region_hierarchy m ON m.region_code = b.parent_code AND m.level = 'major'
+LEFT JOIN region_hierarchy c ON c.region_code = m.parent_code AND c.level = 'country'
+WHERE s.level = 'specific'
+"""
