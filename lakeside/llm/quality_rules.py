@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeside.llm.joins import small_side
 from lakeside.llm.text import let, lines, shingles, words
 from lakeside.session import cut_lineage, read_table
 
@@ -47,24 +46,31 @@ def text_measures(text: Column) -> Column:
     )
 
 
-def texts_with_own_words(docs: DataFrame, least: int, width: int = 5) -> DataFrame:
-    """`host` and `text_key` of texts with at least `least` words in a row that no other text of the host has.
+def held_lines(text: Column, ends: int = 5) -> Column:
+    """The lines of a text that hold a word: where they stand, their length, and hashes of the line and its ends.
 
-    Of texts that share such words, the one with the smallest key has them, so a
-    group of copies counts once. An edited word makes `width` new runs of words,
-    `least` new words in a row make `width - 1` more than there are words.
+    Lines are compared without white space at the ends and in lower case.
+    `head` and `tail` stand for the first and last `ends` words, so a line that
+    differs from another in one word still shares one of them.
     """
-    edge = F.array_repeat(F.lit(""), width - 1)
-    runs = shingles(F.concat(edge, words(F.lower("text")), edge), width)
-    first = (
-        docs.select("host", "text_key", F.posexplode(runs).alias("at", "run"))
-        .groupBy("host", "run")
-        .agg(F.min(F.struct("text_key", "at")).alias("first"))
-    )
-    held = first.groupBy("host", "first.text_key").agg(F.sort_array(F.collect_list("first.at")).alias("places"))
-    more = least + width - 2
-    in_a_row = lambda at, k: F.coalesce(F.get("places", k + more) == at + more, F.lit(False))
-    return held.where(F.exists(F.transform("places", in_a_row), lambda x: x)).select("host", "text_key")
+    trimmed = F.transform(lines(text), lambda x, at: F.struct(at.alias("at"), F.btrim(x, F.lit(" \t\n\r\x0b\x0c")).alias("said")))
+
+    def measured(line: Column) -> Column:
+        return let(
+            words(F.lower(line["said"])),
+            lambda w: F.struct(
+                line["at"].alias("at"),
+                F.length(line["said"]).alias("chars"),
+                F.size(w).alias("words"),
+                F.array(
+                    F.xxhash64(F.lower(line["said"])),
+                    F.xxhash64(F.lit("head"), F.slice(w, 1, ends)),
+                    F.xxhash64(F.lit("tail"), F.slice(w, F.greatest(F.size(w) - ends + 1, F.lit(1)), ends)),
+                ).alias("keys"),
+            ),
+        )
+
+    return F.transform(F.filter(trimmed, lambda x: x["said"] != ""), measured)
 
 
 def judge_documents(
@@ -78,75 +84,97 @@ def judge_documents(
     """Measures and a verdict for each row of `docs(doc_id, text, <host>)`.
 
     Returns `doc_id`, `text_key` (hash of the text), the counts of
-    `text_measures`, `base_failed` and `kept`. A document fails with fewer than
-    `min_words` words, or with more than `max_repeated` percent of its words
+    `text_measures`, `base_failed`, `kept` and `boilerplate`, the numbers of the
+    lines that are boilerplate of the host, from 0. A document fails with fewer
+    than `min_words` words, or with more than `max_repeated` percent of its words
     in repeated runs of five. It is also rejected as depleted if more than
-    `max_shared` of its characters are boilerplate of its host.
+    `max_shared` of its characters are boilerplate.
 
-    Boilerplate is a line, compared by a hash of its trimmed lower-case form,
-    that more than `max_docs` documents of a host hold beside text of their
-    own: half of their characters, or `min_words` words in a row that no other
-    such document has. Lines that only copies of one document share don't
-    count, edited copies included: choosing among them is left to deduplication.
+    Boilerplate is a line that more than `max_docs` different pages of a host
+    hold. A page is known by its own lines: those that neither as a whole nor in
+    their first or last words are common on the host. It needs `min_words` words in
+    them, and documents with the same first own line, by hash, are one page. So
+    copies of one text don't make its lines boilerplate, edited ones included:
+    choosing among them is left to deduplication.
 
     Hosts with most of the rows are no hot key, since counts are per host and
     line and are added up before the shuffle. NULL texts fail, NULL hosts are
     one host.
     """
-    host_key = F.coalesce(F.xxhash64(host), F.lit(0)).alias("host")
-    trimmed = F.transform(lines(F.col("text")), lambda x: F.btrim(x, F.lit(" \t\n\r\x0b\x0c")))
     measured = cut_lineage(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.xxhash64("text").alias("text_key"),
-            host_key,
+            F.coalesce(F.xxhash64(host), F.lit(0)).alias("host"),
             text_measures(F.col("text")).alias("m"),
-            let(
-                F.filter(trimmed, lambda x: x != ""),
-                lambda t: F.struct(
-                    F.transform(t, lambda x: F.xxhash64(F.lower(x))).alias("line"), F.transform(t, F.length).alias("chars")
-                ),
-            ).alias("held"),
+            held_lines(F.col("text")).alias("held"),
         )
     )
     common = (
-        measured.select("host", F.explode(F.array_distinct("held.line")).alias("line"))
-        .groupBy("host", "line")
+        measured.select("host", F.explode(F.array_distinct(F.flatten("held.keys"))).alias("key"))
+        .groupBy("host", "key")
         .count()
         .where(F.col("count") > max_docs)
-        .select("host", "line")
+        .select("host", "key")
     )
-    shared = cut_lineage(
-        measured.select("row", "host", F.explode(F.arrays_zip("held.line", "held.chars")).alias("x"))
-        .select("row", "host", "x.line", "x.chars")
-        .join(common, ["host", "line"])
-        .groupBy("row", "host", "line")
-        .agg(F.sum("chars").alias("chars"))
+    each = measured.select("row", "host", F.inline("held")).select("*", F.col("keys")[0].alias("line"))
+    known = cut_lineage(
+        each.select("row", "host", "at", "chars", "words", "line", F.posexplode("keys").alias("part", "key"))
+        .join(common, ["host", "key"])
+        .groupBy("row", "host", "at", "chars", "words", "line")
+        .agg((F.min("part") == 0).alias("whole"))
     )
-    chars = F.aggregate("held.chars", F.lit(0).cast("bigint"), lambda a, x: a + x)
-    sizes = cut_lineage(
-        shared.groupBy("row")
-        .agg(F.sum("chars").alias("common"))
-        .join(measured.select("row", "host", "text_key", chars.alias("all")), "row")
-        .select("row", "host", "text_key", (2 * F.col("common") <= F.col("all")).alias("half_own"))
+    own = (
+        each.select("row", "words", "line", F.lit(1).alias("own"))
+        .union(known.select("row", -F.col("words"), "line", F.lit(-1)))
+        .groupBy("row", "line")
+        .agg(F.sum("words").alias("words"), F.sum("own").alias("own"))
+        .where("own > 0")
+        .groupBy("row")
+        .agg(F.sum("words").alias("words"), F.min("line").alias("page"))
+        .where(F.col("words") >= min_words)
     )
-    filled = sizes.where("NOT half_own").select("host", "text_key").distinct()
-    texts = docs.select(host_key, F.xxhash64("text").alias("text_key"), "text")
-    own = texts_with_own_words(texts.join(small_side(filled), ["host", "text_key"], "left_semi"), min_words)
-    one_each = sizes.where("NOT half_own").groupBy("host", "text_key").agg(F.min("row").alias("row"))
-    carriers = sizes.where("half_own").select("row").union(one_each.join(own, ["host", "text_key"], "left_semi").select("row"))
+    shared = known.where("whole")
     boilerplate = (
-        shared.join(carriers, "row", "left_semi").groupBy("host", "line").count().where(F.col("count") > max_docs).drop("count")
+        shared.select("row", "host", "line")
+        .join(own.select("row", "page"), "row")
+        .select("host", "line", "page")
+        .distinct()
+        .groupBy("host", "line")
+        .count()
+        .where(F.col("count") > max_docs)
+        .select("host", "line")
+    )
+    removed = (
+        shared.join(boilerplate, ["host", "line"])
+        .groupBy("row")
+        .agg(F.sum("chars").alias("removed"), F.sort_array(F.collect_list("at")).alias("boilerplate"))
     )
-    removed = shared.join(boilerplate, ["host", "line"]).groupBy("row").agg(F.sum("chars").alias("removed"))
+    chars = F.aggregate("held.chars", F.lit(0).cast("bigint"), lambda a, x: a + x)
     failed = (F.col("m.n_words") < min_words) | (100 * F.col("m.n_repeat_words") > max_repeated * F.col("m.n_words"))
     depleted = F.coalesce(F.col("removed") > chars * F.lit(max_shared), F.lit(False))
     return measured.join(removed, "row", "left").select(
-        "doc_id", "text_key", "m.*", failed.alias("base_failed"), (~failed & ~depleted).alias("kept")
+        "doc_id",
+        "text_key",
+        "m.*",
+        failed.alias("base_failed"),
+        (~failed & ~depleted).alias("kept"),
+        F.coalesce("boilerplate", F.array().cast("array<int>")).alias("boilerplate"),
     )
 
 
+def remove_boilerplate(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that `judge_documents` keeps, without the boilerplate lines it names; all columns stay."""
+    judged = verdicts.where("kept").groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"))
+    judged = judged.agg(F.first("boilerplate").alias("_gone"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_key"))
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines(F.col("text"))) - 1), F.col("_gone"))
+    kept = let(lines(F.col("text")), lambda x: F.array_join(F.transform(left, lambda at: F.get(x, at)), "\n"))
+    text = F.when(F.size("_gone") == 0, F.col("text")).otherwise(kept)
+    return docs.join(judged, same).withColumn("text", text).select(*docs.columns)
+
+
 def run_quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdicts for all `documents`."""
-    return judge_documents(read_table(spark, root, "documents")).drop("text_key")
+    return judge_documents(read_table(spark, root, "documents")).drop("text_key", "boilerplate")

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from lakeside.llm.contamination import contaminated_documents
 from lakeside.llm.personal_data import PATTERNS, find_personal_data, listed
-from lakeside.llm.quality_rules import judge_documents
+from lakeside.llm.quality_rules import judge_documents, remove_boilerplate
 from lakeside.llm.url_rules import url_verdicts
 from pyspark.sql import functions as F
 
@@ -42,7 +42,10 @@ def test_only_documents_of_boilerplate_are_depleted(spark):
     rows = [(i, f"{own(i)}\n{notice}") for i in range(30)] + [(100, notice), (101, own(101))]
     rows += [(200 + i, copy) for i in range(40)]
     docs = spark.createDataFrame([(*r, "h") for r in rows], "doc_id bigint, text string, source string")
-    assert [r["doc_id"] for r in judge_documents(docs).where("NOT kept").collect()] == [100]
+    judged = judge_documents(docs)
+    assert [r["doc_id"] for r in judged.where("NOT kept").collect()] == [100]
+    left = {r["doc_id"]: r["text"] for r in remove_boilerplate(docs, judged).collect()}
+    assert left == {i: text.removesuffix(f"\n{notice}") for i, text in rows if i != 100}
 
 
 def test_hosts_of_mostly_boilerplate_are_depleted_but_copies_are_not(spark):
