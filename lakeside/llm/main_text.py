@@ -32,6 +32,12 @@ _BESIDE_NAMES = frozenset(
     " modal overlay newsletter subscribe signup login search comment comments respond disqus reply replies related recommended"
     " share sharing social widget toolbar pagination pager contentinfo".split()
 )
+#: Of these, the names that mark an advert within a paragraph.
+_ADVERTS = frozenset("ad ads advert advertisement advertising sponsor sponsored promo promotion".split())
+#: What can stand in the head of a page; anything else begins the body.
+_HEAD = frozenset("html head title style script noscript template base link meta".split())
+#: Tags that start text of the page even where a button or an advert before them was never closed.
+_STARTS = frozenset("article main section p h1 h2 h3 h4 h5 h6".split())
 #: Tags around the main text often name what else is on the page; for them only these words count.
 _MARKS = {"html": frozenset(), "body": frozenset(), "main": frozenset(), "article": frozenset("ad comment reply promo sponsored".split())}
 #: Names such as has-sidebar or comments-open tell what else a page has, not what the element is.
@@ -105,11 +111,14 @@ class Block(NamedTuple):
 
 def _name(tag: str, attrs: list[tuple[str, str | None]]) -> str | None:
     """The first name of an element that may mark it as beside the article; a form may also hold the whole page."""
-    marks = _MARKS.get(tag, _BESIDE_NAMES)
+    return _marked(attrs, _MARKS.get(tag, _BESIDE_NAMES)) or (tag if tag == "form" else None)
+
+
+def _marked(attrs: list[tuple[str, str | None]], marks: frozenset[str]) -> str | None:
     for name in " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split():
         if not marks.isdisjoint(re.findall("[a-z]+", name)) and not _STATE.fullmatch(name):
             return name
-    return tag if tag == "form" else None
+    return None
 
 
 class _Blocks(HTMLParser):
@@ -121,18 +130,23 @@ class _Blocks(HTMLParser):
         #: Named parts by the part around them and their name; part 0 is the page.
         self.named: dict[tuple[int, str], int] = {}
         self.counts: dict[str, int] = {}
-        self.silent: list[str] = []
+        #: Open elements whose text isn't read, with the number of open blocks around them.
+        self.silent: list[tuple[str, int]] = []
         self.parts: list[str] = []
         self.links, self.linked = 0, 0
         self.found: list[tuple[str, int, float, bool, bool, int]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "body":
+        within = self.silent[-1][0] if self.silent else None
+        if tag == "body" or (within == "head" and tag not in _HEAD):
             self.silent.clear()
-        if tag in _SILENT:
-            self.silent.append(tag)
+        elif tag in _STARTS and within and (within == "button" or within not in _SILENT):
+            self.silent.pop()
+        inline = tag not in _BLOCKS and tag not in _EMPTY
+        if tag in _SILENT or (inline and (tag == within or _marked(attrs, _ADVERTS))):
+            self.silent.append((tag, len(self.open)))
         elif tag == "a":
-            self.links = 1
+            self.links = int(any(k == "href" for k, _ in attrs))
         elif tag == "br":
             self.parts.append(" ")
         if tag in _BLOCKS:
@@ -154,8 +168,8 @@ class _Blocks(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self.silent:
-            while self.silent.pop() != tag:
+        if any(tag == x for x, _ in self.silent):
+            while self.silent.pop()[0] != tag:
                 pass
         elif tag == "a":
             self.links = 0
@@ -166,8 +180,12 @@ class _Blocks(HTMLParser):
                 while last != tag:
                     last = self.open.pop()[0]
                     self.counts[last] -= 1
+                while self.silent and self.silent[-1][1] > len(self.open):
+                    self.silent.pop()
 
     def handle_data(self, data: str) -> None:
+        if self.silent and self.silent[-1][0] == "head" and data.strip():
+            self.silent.clear()
         if not self.silent:
             self.parts.append(data)
             if self.links:

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 from conftest import data_dir
-from lakeside.llm.main_text import fit_block_tree, main_text
+from lakeside.llm.main_text import extract_main_text, fit_block_tree, main_text
 from lakeside.llm.mixing import mix_sources
 from lakeside.llm.quality_model import run_quality_scores, score_quality, fit_quality, with_statistics
 from lakeside.llm.trees import boost, probability
@@ -92,6 +92,37 @@ def test_wrappers_named_after_what_they_hold_keep_the_article(names, tag):
     assert main_text(f"<form id='all'>{html}</form>", fit_block_tree()) == want
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        '<a name="top">',
+        "<head><title>T</title><link rel=x>",
+        "<head><title>T</title>",
+        "<button>Menu",
+        "<div><button>Menu</div>",
+        '<p>Say <span class="ad">buy <span>now</span> cheap</span></p><p class=x></p><div><i class="ad">more</div>',
+    ],
+)
+def test_unclosed_elements_lose_no_text(before):
+    text = main_text(f"<!doctype html><html>{before}<article>{ARTICLE}</article></html>", fit_block_tree())
+    assert text.endswith("\n".join(["A title", " ".join(["word"] * 40), "Short.", " ".join(["more"] * 60)]))
+    assert not {"T", "Menu", "buy", "now", "cheap"} & set(text.split())
+
+
+def test_adverts_within_a_paragraph_go():
+    html = '<article><h1>A title</h1><p>One <span class="ad">buy <span>this</span> now</span>two <b class="bold">three</b>.</p></article>'
+    assert main_text(html, fit_block_tree()) == "A title\nOne two three."
+
+
+def test_pages_of_a_table(spark):
+    pages = [(1, "u", PAGE), (1, None, PAGE), (2, "u", None), (3, "u", ""), (None, "u", "<p>" + "long " * 200_000)]
+    pages = spark.createDataFrame([(*r, "x") for r in pages], "page_id bigint, url string, html string, text string")
+    got = sorted(map(tuple, extract_main_text(pages).collect()), key=str)
+    want = [(r["page_id"], r["url"], main_text(r["html"], fit_block_tree())) for r in pages.collect()]
+    assert got == sorted([(*r, len(r[2])) for r in want], key=str)
+    assert extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_long_comments_stay_out():
     comments = "<div id='comments'>" + ("<div class='comment'><p>" + "reply " * 50 + "</p></div>") * 8 + "</div>"
     text = main_text(f"<div class='has-sidebar'>{ARTICLE}{comments}</div>", fit_block_tree())
