@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from operator import or_
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -38,7 +40,7 @@ _HINTS_WIDE = {"email": r"@|\(at\)|\[at\]", "card": "[0-9]{3}", "phone": r"[0-9]
 #: Code points of context on either side of a candidate.
 _CONTEXT = 40
 _NEAR = {
-    "says_phone": r"(?i)\b(?:tel|telefon|teléfono|téléphone|phone|call|appele[rz]|fax|mobile|móvil|handy|whatsapp|sms|dial|ring)\b",
+    "says_phone": r"(?i)\b(?:tel|telefon|teléfono|téléphone|phone|call|appele[rz]|fax|mobile|móvil|handy|whatsapp|sms|text me|dial|ring)\b",
     "says_card": r"(?i)\b(?:card|visa|mastercard|amex|credit|karte|carte|tarjeta|paid with|cvv|cvc)\b",
     "says_mail": r"(?i)\b(?:e-?mail|mail|write|contact|reach|address|correo|courriel|schreib\w*)\b",
     "says_number": r"(?i)\b(?:order|invoice|isbn|issn|version|ticket|serial|part|sku|item|ref|reference|page|pages|build|lot|scores?|year)\b",
@@ -83,6 +85,10 @@ EXAMPLES = [
     ("phone", "sms ", "01705550102", " any time", 1),
     ("phone", "it says ", "01705550107", " on the door", 1),
     ("phone", "ring ", "5550100123", " twice", 1),
+    ("phone", "our shop ", "(415) 555-0142", "", 1),
+    ("phone", "the front desk ", "(020) 7946 0018", " is open daily", 1),
+    ("phone", "head office: ", "212-555-0187", ", second floor", 1),
+    ("phone", "anna, ", "0171 5550166", ", is in on mondays", 1),
     ("phone", "the order ", "100 2000 300", " was sent", 0),
     ("phone", "order ", "5550123", " was sent", 0),
     ("phone", "invoice ", "0170555010", " is due", 0),
@@ -117,6 +123,38 @@ EXAMPLES = [
     ("card", "he noted ", "7000 / 6000 / 5000", " and left", 0),
 ]
 
+#: Made-up examples that the trees never see: they set the score from which a candidate of a kind is redacted.
+CALIBRATION = [
+    ("email", "ask ", "maria [at] example [dot] net", " for it", 1),
+    ("email", "send it to ", "office(at)example.org", " by friday", 1),
+    ("email", "from ", "zoë.k@example.com", "", 1),
+    ("email", "her address: ", "li @ example.net", ".", 1),
+    ("email", "see you ", "monday @ noon.sharp", "", 0),
+    ("email", "we met ", "lunch @ pier.nine", " again", 0),
+    ("phone", "Our office ", "(212) 555-0134", "", 1),
+    ("phone", "call ", "020 7946 0991", " after lunch", 1),
+    ("phone", "handy ", "0151 55501234", "", 1),
+    ("phone", "tél ", "01 99 00 12 34", " le soir", 1),
+    ("phone", "dr. smith ", "(617) 555-0119", " by appointment", 1),
+    ("phone", "text me: ", "5550119", "", 1),
+    ("phone", "reception ", "030 5550177", " until six", 1),
+    ("phone", "order ", "212 555 0134", " has shipped", 0),
+    ("phone", "isbn ", "0 306 40615 2", "", 0),
+    ("phone", "on ", "12.03.2021", " it closed", 0),
+    ("phone", "version ", "10.4.2.118", " is out", 0),
+    ("phone", "sums of ", "120 000 000", " were paid", 0),
+    ("phone", "pages ", "100-104-108", " are missing", 0),
+    ("phone", "the years ", "1990-1995", " were dry", 0),
+    ("phone", "item ", "4455667", " is sold out", 0),
+    ("phone", "a total of ", "1234567", " people", 0),
+    ("card", "charge my visa ", "4111 / 1111 / 1111 / 1111", "", 1),
+    ("card", "mastercard ", "5555.5555.5555.4444", " please", 1),
+    ("card", "my card is ", "3782-822463-10005 ", "", 1),
+    ("card", "serial ", "1234.5678.9012.3456", "", 0),
+    ("card", "lots ", "1000 / 2000 / 3000", " were sold", 0),
+    ("card", "on ", "2021/03/12/0900", " it began", 0),
+]
+
 
 def _digits(span: Column) -> Column:
     return F.regexp_replace(span, "[^0-9]", "")
@@ -145,6 +183,34 @@ def _valid(kind: str, span: Column) -> Column:
     return n.between(10, 15)
 
 
+def _starts(steps: Column, block: int = 64) -> Column:
+    """Where each match starts, from the `gap` before it and its `size`.
+
+    Arrays can only grow by copying, so sums run over blocks of matches first,
+    then over the blocks.
+    """
+
+    def running(of: Column, first: Callable[[Column], Column], whole: Callable[[Column], Column]) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        grow = lambda a, x: F.struct((a["at"] + whole(x)).alias("at"), F.array_append(a["starts"], a["at"] + first(x)).alias("starts"))
+        return F.aggregate(of, start, grow)
+
+    blocks = F.transform(
+        F.sequence(F.lit(0), F.floor(F.greatest(F.size(steps) - 1, F.lit(0)) / block).cast("int")),
+        lambda k: running(F.slice(steps, k * block + 1, F.lit(block)), lambda x: x["gap"], lambda x: x["gap"] + x["size"]),
+    )
+    return let(
+        blocks,
+        lambda each: F.flatten(
+            F.zip_with(
+                each,
+                running(each, lambda x: F.lit(0), lambda x: x["at"])["starts"],
+                lambda x, before: F.transform(x["starts"], lambda at: at + before),
+            )
+        ),
+    )
+
+
 def located(text: Column, kind: str, pattern: str, hint: str) -> Column:
     """Matches of `pattern`, leftmost and without overlaps, as structs with start and end in code points.
 
@@ -154,16 +220,6 @@ def located(text: Column, kind: str, pattern: str, hint: str) -> Column:
     def spans(pieces: Column) -> Column:
         def place(found: Column) -> Column:
             steps = F.transform(found, lambda x, k: F.struct(F.length(pieces[k]).alias("gap"), F.length(x).alias("size")))
-            start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-            starts = F.aggregate(
-                steps,
-                start,
-                lambda a, x: F.struct(
-                    (a["at"] + x["gap"] + x["size"]).alias("at"),
-                    F.concat(a["starts"], F.array(a["at"] + x["gap"])).alias("starts"),
-                ),
-                lambda a: a["starts"],
-            )
             return F.zip_with(
                 F.transform(
                     found,
@@ -173,7 +229,7 @@ def located(text: Column, kind: str, pattern: str, hint: str) -> Column:
                         F.left(pieces[k + 1], F.lit(_CONTEXT)).alias("after"),
                     ),
                 ),
-                starts,
+                _starts(steps),
                 lambda x, at: F.struct(
                     F.lit(kind).alias("kind"),
                     at.alias("start"),
@@ -215,30 +271,51 @@ def _with_features(candidates: DataFrame) -> DataFrame:
 
 
 def fit_candidate_model(spark: SparkSession) -> tuple[PipelineModel, dict[str, float]]:
-    """Boosted trees for `EXAMPLES`, and for each kind the score above which a candidate is redacted.
+    """Boosted trees for `EXAMPLES`, and for each kind the score from which a candidate is redacted.
 
-    Thresholds lie above the scores of all examples that are no personal data, and at 0.5 at least.
+    That is the score with the best balance of precision and recall (F1) on the
+    rows of `CALIBRATION`, on ties the lowest.
     """
-    examples = _with_features(spark.createDataFrame(EXAMPLES, "kind string, before string, span string, after string, label int"))
-    examples = cut_lineage(examples.coalesce(1))
+
+    def measured(rows: list[tuple]) -> DataFrame:
+        return _with_features(spark.createDataFrame(rows, "kind string, before string, span string, after string, label int")).coalesce(1)
+
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=1).fit(assembler.transform(examples))
+    trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=1).fit(assembler.transform(cut_lineage(measured(EXAMPLES))))
     model = PipelineModel([assembler, trees])
-    worst = F.max(F.when(F.col("label") == 0, _score()))
-    rows = model.transform(examples).groupBy("kind").agg(F.greatest(F.lit(0.5), worst).alias("least")).collect()
-    return model, {r["kind"]: r["least"] for r in rows}
+    judged = model.transform(measured(CALIBRATION)).select("kind", "label", _score().alias("score"))
+    # F1 is twice the found over the sum of the redacted and the wanted.
+    f1 = """2 * sum(label) OVER (PARTITION BY kind ORDER BY score DESC)
+        / (count(*) OVER (PARTITION BY kind ORDER BY score DESC) + sum(label) OVER (PARTITION BY kind))"""
+    best = judged.withColumn("f1", F.expr(f1)).groupBy("kind").agg(F.max(F.struct("f1", -F.col("score"))).alias("best"))
+    least = {r["kind"]: -r["best"][1] for r in best.collect()}
+    return model, {kind: least.get(kind, 1.0) for kind in CANDIDATES}
 
 
 def _score() -> Column:
     return vector_to_array("probability")[1]
 
 
-def _apart(a: Column, b: Column) -> Column:
-    return (a["end"] <= b["start"]) | (b["end"] <= a["start"])
+def _below(spans: Column, key: str, value: Column, equal: bool = False) -> Column:
+    """How many of `spans`, sorted by `key`, have it below `value` (or equal to it), by halving the range."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(spans) + 1)).cast("int"))
+
+    def halve(range_: Column, _: Column) -> Column:
+        middle = F.floor((range_["low"] + range_["high"]) / 2).cast("int")
+        at = F.get(spans, middle)[key]
+        before = F.coalesce((at <= value) if equal else (at < value), F.lit(False)) & (range_["low"] < range_["high"])
+        return F.struct(
+            F.when(before, middle + 1).otherwise(range_["low"]).alias("low"),
+            F.when(before, range_["high"]).otherwise(F.least(middle, range_["high"])).alias("high"),
+        )
+
+    return F.aggregate(steps, F.struct(F.lit(0).alias("low"), F.size(spans).alias("high")), halve, lambda x: x["low"])
 
 
-def _within(a: Column, b: Column) -> Column:
-    return (a["start"] >= b["start"]) & (a["end"] <= b["end"])
+def _in_one(span: Column, spans: Column) -> Column:
+    """Whether a span lies within one of `spans`, which are in order and don't overlap."""
+    last = F.get(spans, _below(spans, "start", span["start"], equal=True) - 1)
+    return F.coalesce(span["end"] <= last["end"], F.lit(False))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -257,7 +334,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     model, least = fit_candidate_model(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    base = F.concat(*(_exact(text, kind) for kind in PATTERNS))
+    base = F.struct(*(_exact(text, kind).alias(kind) for kind in PATTERNS))
     wide = F.concat(*(located(text, k, p, _HINTS_WIDE[k]) for k, p in CANDIDATES.items()))
     searched = cut_lineage(
         docs.select(
@@ -266,26 +343,33 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             F.when(text.rlike("[0-9@]|at[)\\]]"), F.struct(base.alias("base"), wide.alias("wide"))).alias("found"),
         )
     )
-    fresh = F.filter("found.wide", lambda x: ~F.exists("found.base", lambda b: _within(x, b)))
+    fresh = F.filter("found.wide", lambda x: ~reduce(or_, (_in_one(x, F.col(f"found.base.{kind}")) for kind in PATTERNS)))
     limit = reduce(lambda c, k: c.when(F.col("kind") == k, least[k]), least, F.when(F.lit(False), 1.0))
     scored = model.transform(_with_features(searched.select("row", F.inline(fresh))))
     chosen = (
         scored.withColumn("score", _score())
-        .where(F.col("score") > limit)
+        .where(F.col("score") >= limit)
         .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("score", "start", "end", "kind")), asc=False).alias("all"))
-        .select("row", _best("all").alias("added"))
+        .agg(*(F.sort_array(F.collect_list(F.when(F.col("kind") == k, F.struct("start", "end", "score", "kind")))).alias(k) for k in CANDIDATES))
+        .select("row", F.concat(*(_best(k) for k in CANDIDATES)).alias("added"))
     )
     empty = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     return searched.join(chosen, "row", "left").select(
-        "doc_id", F.coalesce("found.base", empty).alias("base"), F.coalesce("added", empty).alias("added")
+        "doc_id", F.coalesce(F.concat(*(f"found.base.{kind}" for kind in PATTERNS)), empty).alias("base"), F.coalesce("added", empty).alias("added")
     )
 
 
-def _best(ranked: str) -> Column:
-    """Of spans in falling order of their score, those that overlap no better one."""
-    better = lambda x, k: F.forall(F.slice(ranked, F.lit(1), k), lambda y: _apart(x, y))
-    return F.transform(F.filter(ranked, better), lambda x: F.struct(x["kind"], x["start"], x["end"]))
+def _best(kind: str) -> Column:
+    """The spans of a kind that overlap no better one of another kind; within a kind none overlap."""
+    rank = lambda x: F.struct(x["score"], x["start"], x["end"], x["kind"])
+
+    def beaten(x: Column, other: str) -> Column:
+        spans = F.col(other)
+        first = _below(spans, "end", x["start"], equal=True)
+        return F.exists(F.slice(spans, first + 1, _below(spans, "start", x["end"]) - first), lambda y: rank(y) > rank(x))
+
+    free = F.filter(kind, lambda x: ~reduce(or_, (beaten(x, other) for other in CANDIDATES if other != kind)))
+    return F.transform(free, lambda x: F.struct(x["kind"], x["start"], x["end"]))
 
 
 def listed(spans: Column) -> Column:
