@@ -22,7 +22,7 @@ def url_verdicts(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -
     included, get a NULL `rule` and the verdict `otherwise`.
 
     Every distinct url is expanded into all pairs of a host suffix and a path
-    prefix that a rule could have. Their digests meet those of the rules in an
+    prefix that are as long as those of some rule. Their digests meet those of the rules in an
     equality join on the first four bytes; full digests confirm. The work per
     url doesn't depend on the number of rules.
     """
@@ -32,13 +32,17 @@ def url_verdicts(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -
         "verdict",
         expression.alias("rule"),
         F.length("path").alias("path_length"),
+        F.size(F.split("host", r"\.")).alias("labels"),
         F.sha2(expression, 256).alias("rule_digest"),
     ).where("rule IS NOT NULL")
-    # Lengths differ at most as often as the longest path of a rule has characters.
-    lengths = sorted(rules.agg(F.collect_set("path_length")).first()[0])
+    # Lengths differ at most as often as the longest host and path of a rule have characters.
+    lengths, sizes = map(sorted, rules.agg(F.collect_set("path_length"), F.collect_set("labels")).first())
     host, path = host_and_path(F.col("url"))
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    suffixes = F.transform(
+        F.filter(F.array(*map(F.lit, sizes)).cast("array<int>"), lambda n: n <= F.size(labels)),
+        lambda n: F.array_join(F.slice(labels, -n, n), "."),
+    )
     prefixes = F.transform(
         F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("path")),
         lambda n: F.substring(F.col("path"), F.lit(1), n),
