@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from lakeside.session import cut_lineage, read_table
 
 #: A-Z count as a-z, a tab as a space, and all characters that end a piece of text as a full stop.
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz .........")
-_SLICE = 16 << 20
+_SLICE = 8 << 20
 _CHUNK = 1 << 16
 
 #: How often each phrase of one to four words occurs: sums of the counted windows over ever shorter beginnings.
@@ -77,30 +78,50 @@ def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
                 yield lang, numbers, words.dictionary
 
 
-def _pair_slots(lang: str, numbers: np.ndarray, dictionary: pa.Array, slots: int) -> np.ndarray:
-    """For each word but the last, the slot of it and its follower; -1 where one of them ends a piece."""
+def _run_slots(lang: str, numbers: np.ndarray, dictionary: pa.Array, width: int, slots: int) -> np.ndarray:
+    """For each word, the slot of the run of `width` words that it starts; -1 where the piece ends before."""
     seed = zlib.crc32(lang.encode())
-    codes = np.array([zlib.crc32(w.encode(), seed) for w in dictionary.to_pylist()], np.uint64)
-    found = (mixed((codes[numbers[:-1]] << np.uint64(32)) | codes[numbers[1:]]) % np.uint64(slots)).astype(np.int64)
-    found[(numbers[:-1] < 0) | (numbers[1:] < 0)] = -1
+    codes = np.array([zlib.crc32(w.encode(), seed) for w in dictionary.to_pylist()], np.uint64)[numbers]
+    hashes, whole = codes, numbers >= 0
+    for k in range(1, width):
+        hashes = mixed(hashes + np.uint64(k)) + np.append(codes[k:], codes[:k])
+        whole = whole & np.append(numbers[k:] >= 0, [False] * k)[: len(numbers)]
+    return np.where(whole, (mixed(hashes) % np.uint64(slots)).astype(np.int64), -1)
+
+
+def _frequent_runs(tokens: tuple, filters: list[np.ndarray], slots: int) -> list[np.ndarray]:
+    """For runs of two words, three and so on: where one starts that may be frequent, by its slot and its parts."""
+    found = []
+    for width, bits in enumerate(filters, 2):
+        slot = _run_slots(*tokens, width, slots)
+        may_be = (slot >= 0) & (bits[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)
+        found.append(may_be & _both_parts(found[-1]) if found else may_be)
     return found
 
 
-def frequent_pair_slots(texts: DataFrame, least: int, slots: int) -> np.ndarray:
-    """Packed bits of the slots that at least `least` word pairs of `texts(lang, text)` fall into.
+def _both_parts(starts: np.ndarray) -> np.ndarray:
+    return starts & np.append(starts[1:], False)
 
-    Word pairs are dealt to `slots` counters by a hash. A counter is never
-    below the count of any of its pairs, so a pair whose bit is not set occurs
-    less than `least` times. Counters stop at `least`, so tasks send a byte
-    each, and the result has the same size for every corpus.
+
+def frequent_run_slots(texts: DataFrame, least: int, slots: int, shorter: list[Broadcast]) -> np.ndarray:
+    """Packed bits of the slots that at least `least` runs of words of `texts(lang, text)` fall into.
+
+    Runs are two words long, or one more than those of the last of the
+    `shorter` filters, which leave out runs with a rare part. They are dealt to
+    `slots` counters by a hash. A counter is never below the count of any of its
+    runs, so a run whose bit is not set occurs less than `least` times. Counters
+    stop at `least`, so tasks send a byte each, and the result has the same size
+    for every corpus.
     """
     small = np.uint8 if least < 128 else np.int64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(slots, small)
-        for lang, numbers, dictionary in _tokens(batches):
-            slot, n = np.unique(_pair_slots(lang, numbers, dictionary, slots), return_counts=True)
-            slot, n = slot[slot >= 0], n[slot >= 0]
+        for tokens in _tokens(batches):
+            slot = _run_slots(*tokens, len(shorter) + 2, slots)
+            known = _frequent_runs(tokens, [x.value for x in shorter], slots)
+            slot = slot[(slot >= 0) & _both_parts(known[-1])] if known else slot[slot >= 0]
+            slot, n = np.unique(slot, return_counts=True)
             counts[slot] = np.minimum(counts[slot] + n, least)
         for chunk, part in enumerate(counts.reshape(-1, _CHUNK)):
             if part.any():
@@ -125,21 +146,22 @@ def count_windows(texts: DataFrame, least: int, slots: int = 1 << 26) -> DataFra
     """How often each window of four words occurs in `texts(lang, text)`: `lang`, `w1` to `w4`, `n`.
 
     Every word starts one window. It is padded with NULL after the end of the
-    piece of text, and after a word pair that occurs less than `least` times,
-    since no longer phrase can reach `least` there. Rows with equal windows may
-    repeat: their counts add up.
+    piece of text, and before a word that ends two or three words which occur
+    less than `least` times, since no longer phrase can reach `least` there. Rows
+    with equal windows may repeat: their counts add up.
     """
     spark = texts.sparkSession
-    frequent = spark.sparkContext.broadcast(frequent_pair_slots(texts, least, slots))
+    filters: list[Broadcast] = []
+    for _ in range(2):
+        filters.append(spark.sparkContext.broadcast(frequent_run_slots(texts, least, slots, filters)))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, numbers, dictionary in _tokens(batches):
-            slot = _pair_slots(lang, numbers, dictionary, slots)
-            goes_on = np.append((slot >= 0) & (frequent.value[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool), [False] * 3)
-            columns, inside = [numbers], numbers >= 0
-            for k in range(1, 4):
-                inside = inside & goes_on[k - 1 : k - 1 + len(numbers)]
-                columns.append(np.where(inside, np.append(numbers[k:], [-1] * k), -1))
+        for tokens in _tokens(batches):
+            lang, numbers, dictionary = tokens
+            pairs, triples = _frequent_runs(tokens, [x.value for x in filters], slots)
+            columns = [numbers]
+            for k, inside in enumerate((pairs, triples, _both_parts(triples)), 1):
+                columns.append(np.where(inside, np.append(numbers[k:], numbers[:k]), -1))
             table = pa.table([c[numbers >= 0] for c in columns], ["w1", "w2", "w3", "w4"])
             counted = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")]).combine_chunks()
             for part in counted.to_batches():
