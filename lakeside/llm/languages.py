@@ -11,7 +11,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeside.session import read_table
+from lakeside.llm.joins import small_side
+from lakeside.session import cut_lineage, read_table
 
 _OTHERS = re.compile(r"[\W\d_]+")
 
@@ -37,9 +38,9 @@ def language_dictionaries(docs: DataFrame, texts: int = 4000, size: int = 32 <<
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(words), pa.string()), pa.array(words, pa.string())], ["lang", "word"])
 
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
-    sizes = known.groupBy("lang").count()
+    sizes = cut_lineage(known.groupBy("lang").count())
     share = F.lit(texts) / F.col("count") * 2**32
-    chosen = known.join(sizes, "lang").where(F.pmod(F.xxhash64("text"), F.lit(2**32)) < share).select("lang", "text")
+    chosen = known.join(small_side(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.lit(2**32)) < share).select("lang", "text")
     ranked = (
         chosen.mapInArrow(distinct_words, "lang string, word string")
         .groupBy("lang", "word")
