@@ -38,19 +38,24 @@ def keep_lines_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id; of rows with one id, one."""
-    found = cut_lineage(near_duplicate_components(docs))
-    copies = found.where(~F.col("kept")).select(F.col("doc_id").alias("_doc")).distinct()
-    kept = docs.join(small_side(copies), F.col("doc_id") == F.col("_doc"), "left_anti")
-    repeated = cut_lineage(
-        found.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_doc"))
-    )
-    if repeated.isEmpty():
-        return kept
-    same = F.col("doc_id") == F.col("_doc")
-    return kept.join(small_side(repeated), same, "left_anti").union(
-        kept.join(small_side(repeated), same, "left_semi").dropDuplicates(["doc_id"])
-    )
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Rows that share an id are told apart by their texts: they stay unless they
+    are near duplicates, too. Of rows equal in id and text one stays, the one
+    whose other columns come first as JSON.
+    """
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    shared = cut_lineage(repeated.select(F.col("doc_id").alias("_id"), F.lit(True).alias("_shared")))
+    row = F.when(F.col("_shared"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+    rows = docs.join(small_side(shared), F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn("_row", row)
+    found = near_duplicate_components(rows.select(F.col("_row").alias("doc_id"), "text"))
+    copies = cut_lineage(found.where(~F.col("kept")).select(F.col("doc_id").alias("_copy")).distinct())
+    kept = rows.join(small_side(copies), F.col("_row") == F.col("_copy"), "left_anti")
+    if shared.isEmpty():
+        return kept.select(*docs.columns)
+    others = F.to_json(F.struct(*(c for c in docs.columns if c not in ("doc_id", "text")), F.lit(0).alias("_")))
+    one = kept.where("_shared").groupBy("_row").agg(F.min_by(F.struct(*docs.columns), others).alias("_one"))
+    return kept.where("_shared IS NULL").select(*docs.columns).union(one.select("_one.*"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +64,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: a row for each time a document is taken, numbered from 1 in `repetition`."""
+    """The training mix: a row for each time a document is taken, numbered from 1 in `repetition`.
+
+    Columns of `docs` that are named like one of the mix hold the mix's value.
+    """
     mixed = mix_sources(docs).where("size > 0 AND repeats > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("repetition"))
+    times = F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("repetition")
+    return mixed.select(*(c for c in docs.columns if c != "repetition"), times)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
