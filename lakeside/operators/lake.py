@@ -10,7 +10,7 @@ are not atomic for concurrent readers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 from operator import and_
@@ -90,34 +90,46 @@ def update_where(
     """Sets columns on the rows matching `where`; rows where it is NULL are unchanged.
 
     On a partitioned table only partitions holding a matching row are read
-    and rewritten; otherwise the table is rewritten whole.
+    and rewritten. Without partitions, or if rows move to other ones, the table
+    is rewritten whole.
     """
     table = spark.read.parquet(path)
     hit = F.coalesce(where, F.lit(False))
     changed = table.withColumns(
         {c: F.when(hit, v.cast(table.schema[c].dataType)).otherwise(F.col(c)) for c, v in assignments.items()}
     )
-    if not partition_by:
-        replace_table(changed, path)
+    _rewrite(table, changed, table.where(hit), path, partition_by, assignments)
+
+
+def _rewrite(
+    table: DataFrame, changed: DataFrame, hits: DataFrame, path: str, partition_by: list[str] | None, columns: Iterable[str]
+) -> None:
+    """Replaces `table` by `changed`: only partitions with a row in `hits`, unless `columns` has a partition column."""
+    if not partition_by or set(partition_by) & set(columns):
+        replace_table(changed, path, partition_by)
         return
-    touched = table.where(hit).select(*partition_by).distinct()
-    touched = touched.toDF(*(f"__{c}" for c in partition_by))
+    touched = hits.select(*partition_by).distinct().toDF(*(f"__{c}" for c in partition_by))
     same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in partition_by))
     rows = changed.join(touched, same, "left_semi").select(*table.columns)
-    if rows.limit(1).count():
+    if not rows.isEmpty():
         overwrite_partitions(rows, path, partition_by)
 
 
-def update_all(spark: SparkSession, path: str, assignments: dict[str, Column]) -> None:
-    """Sets columns on every row, with a staged overwrite of the whole table."""
+def update_all(spark: SparkSession, path: str, assignments: dict[str, Column], partition_by: list[str] | None = None) -> None:
+    """Sets columns on every row, with a staged overwrite of the whole table, laid out by `partition_by`."""
     table = spark.read.parquet(path)
-    replace_table(table.withColumns({c: v.cast(table.schema[c].dataType) for c, v in assignments.items()}), path)
+    changed = table.withColumns({c: v.cast(table.schema[c].dataType) for c, v in assignments.items()})
+    replace_table(changed, path, partition_by)
 
 
-def update_by_key(spark: SparkSession, path: str, changes: DataFrame, key: str) -> None:
+def update_by_key(
+    spark: SparkSession, path: str, changes: DataFrame, key: str, partition_by: list[str] | None = None
+) -> None:
     """Sets per-key values from `changes` (key plus the columns to set); unknown keys change nothing.
 
     A change batch holding a key twice is rejected before anything is written.
+    On a partitioned table only partitions holding a changed key are
+    rewritten; otherwise the table is rewritten whole.
     """
     repeated = changes.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
     if repeated:
@@ -133,7 +145,7 @@ def update_by_key(spark: SparkSession, path: str, changes: DataFrame, key: str)
             for c in table.columns
         ]
     )
-    replace_table(merged, path)
+    _rewrite(table, merged, table.join(changes.select(key), key, "left_semi"), path, partition_by, cols)
 
 
 def _cast_text(text: Column, dtype) -> Column:

@@ -80,3 +80,20 @@ def test_fact_batches_in_any_order(spark, tmp_path):
         got = load_sales_facts(feed.where(F.day("modified_date") % 2 == part), *others, str(tmp_path / "parts"))
     assert rows_of(got) == whole
     assert spark.read.parquet(str(tmp_path / "parts/quarantine")).count() == spark.read.parquet(str(tmp_path / "whole/quarantine")).count()
+
+
+def test_fact_load_leaves_unchanged_months_alone(spark, tmp_path):
+    lines, *others = (
+        read_table(spark, data_dir("sf0.001"), t) for t in ("sales_order_lines", "sales_orders", "customer_addresses", "catalog_products")
+    )
+    load_sales_facts(lines, *others, str(tmp_path))
+    before = {str(x) for x in tmp_path.glob("facts/*/*/*.parquet")}
+    load_sales_facts(lines, *others, str(tmp_path))
+    assert {str(x) for x in tmp_path.glob("facts/*/*/*.parquet")} == before
+    sale = spark.read.parquet(str(tmp_path / "facts")).first()
+    later = F.col("modified_date") + F.expr("interval 9000 days")
+    change = lines.where(F.col("sales_order_detail_id") == sale["SaleKey"]).withColumns({"modified_date": later, "order_qty": F.lit(77)})
+    got = load_sales_facts(change.limit(1), *others, str(tmp_path))
+    assert [r["SaleKey"] for r in got.where("Quantity = 77").collect()] == [sale["SaleKey"]]
+    lost = before - {str(x) for x in tmp_path.glob("facts/*/*/*.parquet")}
+    assert len(before) > 1 and {x.split("/facts/")[1].rsplit("/", 1)[0] for x in lost} == {f"Year={sale['Year']}/Month={sale['Month']}"}

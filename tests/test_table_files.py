@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
-from lakeside.operators.lake import overwrite_partitions, replace_table
+from lakeside.operators.lake import overwrite_partitions, replace_table, update_all, update_by_key, update_where
 from lakeside.operators.upsert import upsert_partitions
 from lakeside.plans.upkeep import compact_table, file_metadata, load_folders, table_files, unreferenced_files
 from lakeside.session import remove_output, work_dir
@@ -106,3 +106,23 @@ def test_loaded_folders_replace_their_tables(spark, tmp_path):
         assert {tuple(r) for r in report} == {("some_rows", rows), ("missing", None)}
         assert spark.table("loaded.some_rows").count() == rows
     spark.catalog.dropTempView("some_rows")
+
+
+def test_changes_keep_the_layout_and_untouched_partitions(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(40).selectExpr("id", "0 AS v", "cast(id % 4 AS int) AS p").write.partitionBy("p").parquet(path)
+
+    def files(p):
+        return sorted(x for x in os.listdir(f"{path}/p={p}") if x.endswith(".parquet"))
+
+    before = [files(p) for p in range(4)]
+    changes = spark.createDataFrame([(1, 5), (5, 6), (99, 7)], "id long, v int")
+    update_by_key(spark, path, changes, "id", ["p"])
+    assert [files(p) == before[p] for p in range(4)] == [True, False, True, True]
+    assert {(r["id"], r["v"]) for r in spark.read.parquet(path).where("v != 0").collect()} == {(1, 5), (5, 6)}
+    update_where(spark, path, {"p": F.lit(3)}, F.col("id") == 1, ["p"])
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == list(range(40))
+    assert spark.read.parquet(path).where("p = 3").count() == 11
+    update_all(spark, path, {"v": F.lit(1)}, ["p"])
+    assert folders(path) == [f"p={p}" for p in range(4)]
+    assert spark.read.parquet(path).where("v = 1").count() == 40
