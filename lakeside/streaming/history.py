@@ -61,7 +61,7 @@ def hourly_statement_stream(history: DataFrame, table: str, checkpoint: str) ->
 def run_hourly_statement_stream(spark: SparkSession, root: str) -> DataFrame:
     base = new_output_dir(spark, "hourly")
     table = os.path.join(base, "table")
-    hourly_statement_stream(parquet_stream(spark, root, "request_history.parquet"), table, os.path.join(base, "checkpoint"))
+    hourly_statement_stream(parquet_stream(spark, os.path.join(root, "request_history.parquet")), table, os.path.join(base, "checkpoint"))
     return spark.read.parquet(table).select(*RESULT_COLUMNS)
 
 

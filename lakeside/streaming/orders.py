@@ -57,7 +57,7 @@ def run_latest_order_snapshot_stream(spark: SparkSession, root: str) -> DataFram
     base = new_output_dir(spark, "order_stream")
     target = os.path.join(base, "table")
     order_snapshot_stream(
-        parquet_stream(spark, root, "api_responses.parquet"),
+        parquet_stream(spark, os.path.join(root, "api_responses.parquet")),
         target,
         os.path.join(base, "versions"),
         os.path.join(base, "quarantine"),

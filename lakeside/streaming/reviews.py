@@ -9,21 +9,23 @@ from pyspark.sql import functions as F
 
 from lakeside.functions.time import utc_date
 from lakeside.plans.reviews import DOCUMENT_LEVEL, sentiment_score
-from lakeside.session import new_output_dir
+from lakeside.session import is_file, new_output_dir
 from lakeside.sources.text_files import export_text_files, review_file_rows
 
 
-def parquet_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Parquet files landing in `folder` (matching `glob`) read as a stream.
+def parquet_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The Parquet table at `path`, a folder where files land or a single file, read as a stream.
 
     The schema is taken once from the files already there, since a stream
     never infers it.
     """
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if is_file(spark, path):
+        folder, name = os.path.split(path)
+        path = os.path.join(folder, f"{{{name}}}")  # a stream refuses the path of a file, but not a pattern that fits it
+    return reader.parquet(path)
 
 
 def export_review_stream(
@@ -59,7 +61,7 @@ def run_review_export_stream(spark: SparkSession, root: str) -> DataFrame:
     base = new_output_dir(spark, "review_stream")
     export_review_stream(
         spark,
-        parquet_stream(spark, root, "reviews.parquet"),
+        parquet_stream(spark, os.path.join(root, "reviews.parquet")),
         os.path.join(base, "files"),
         os.path.join(base, "manifest"),
         os.path.join(base, "checkpoint"),
@@ -102,6 +104,6 @@ def run_daily_review_sentiment(spark: SparkSession, root: str) -> DataFrame:
     base = new_output_dir(spark, "daily_sentiment")
     table = os.path.join(base, "table")
     daily_review_sentiment_stream(
-        parquet_stream(spark, root, "review_scores.parquet"), table, os.path.join(base, "checkpoint")
+        parquet_stream(spark, os.path.join(root, "review_scores.parquet")), table, os.path.join(base, "checkpoint")
     )
     return spark.read.parquet(table)

@@ -60,7 +60,7 @@ def read_product_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def run_product_sales_stream(spark: SparkSession, root: str) -> DataFrame:
     base = new_output_dir(spark, "product_sales")
-    product_totals_stream(parquet_stream(spark, root, "sales_order_lines.parquet"), base)
+    product_totals_stream(parquet_stream(spark, os.path.join(root, "sales_order_lines.parquet")), base)
     return read_product_totals(spark, base)
 
 
