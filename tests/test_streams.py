@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from lakeside.streaming.history import run_hourly_statement_stream
 from lakeside.streaming.reviews import run_daily_review_sentiment
 
 DAY = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
@@ -18,3 +19,14 @@ def test_daily_sentiment(spark, tmp_path):
     rows = [("Document level", "positive", 0.75, 0.25, DAY), ("Document level", "positive", 1.0, 0.0, DAY), ("Sentence level", "positive", 1.0, 0.0, DAY)]
     got = run_daily_review_sentiment(spark, land(spark, tmp_path, "review_scores", columns, rows)).collect()
     assert [tuple(r) for r in got] == [(DAY.date(), "positive", 2, 0.75)]
+
+
+def test_hourly_statements(spark, tmp_path):
+    columns = (
+        "distributed_statement_id string, program_name string, status string, submit_time timestamp, start_time timestamp, "
+        "total_elapsed_time_ms long"
+    )
+    first = ("a", "etl", "Failed", DAY, DAY + dt.timedelta(seconds=4), 10)
+    rows = [first, first, ("b", "etl", "Succeeded", DAY, None, None)]
+    got = run_hourly_statement_stream(spark, land(spark, tmp_path, "request_history", columns, rows)).drop("hour").collect()
+    assert [tuple(r) for r in got] == [("etl", 2, 1, 10, 4)]
