@@ -3,6 +3,7 @@
 import datetime as dt
 
 from lakeside.streaming.history import run_hourly_statement_stream
+from lakeside.streaming.orders import run_latest_order_snapshot_stream
 from lakeside.streaming.reviews import run_daily_review_sentiment
 
 DAY = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
@@ -30,3 +31,12 @@ def test_hourly_statements(spark, tmp_path):
     rows = [first, first, ("b", "etl", "Succeeded", DAY, None, None)]
     got = run_hourly_statement_stream(spark, land(spark, tmp_path, "request_history", columns, rows)).drop("hour").collect()
     assert [tuple(r) for r in got] == [("etl", 2, 1, 10, 4)]
+
+
+def test_latest_order_snapshot(spark, tmp_path):
+    columns = "response_id long, run_id string, dataset string, request_key string, requested_at timestamp, http_status int, body string"
+    rows = [
+        (n, "r", "orders", "7", DAY + dt.timedelta(hours=n), 200, f'[{{"orderId": {n}, "quantity": 3}}]') for n in (1, 2)
+    ]
+    got = run_latest_order_snapshot_stream(spark, land(spark, tmp_path, "api_responses", columns, rows)).collect()
+    assert [(r["CategoryId"], r["orderId"], r["quantity"]) for r in got] == [(7, 2, 3)]
