@@ -5,6 +5,7 @@ import datetime as dt
 from lakeside.streaming.history import run_hourly_statement_stream
 from lakeside.streaming.orders import run_latest_order_snapshot_stream
 from lakeside.streaming.reviews import run_daily_review_sentiment
+from lakeside.streaming.sales import run_product_sales_stream
 
 DAY = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
 
@@ -40,3 +41,10 @@ def test_latest_order_snapshot(spark, tmp_path):
     ]
     got = run_latest_order_snapshot_stream(spark, land(spark, tmp_path, "api_responses", columns, rows)).collect()
     assert [(r["CategoryId"], r["orderId"], r["quantity"]) for r in got] == [(7, 2, 3)]
+
+
+def test_product_sales(spark, tmp_path):
+    columns = "sales_order_detail_id long, sales_order_id long, product_id long, order_qty int, unit_price double, modified_date timestamp"
+    rows = [(1, 1, 10, 2, 2.5, DAY), (1, 1, 10, 4, 2.5, DAY + dt.timedelta(days=1)), (2, 1, 10, 1, 1.0, DAY)]
+    got = run_product_sales_stream(spark, land(spark, tmp_path, "sales_order_lines", columns, rows)).collect()
+    assert [(r["product_id"], r["lines"], r["units"], float(r["total_sales"])) for r in got] == [(10, 2, 5, 11.0)]
