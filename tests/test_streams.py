@@ -4,7 +4,7 @@ import datetime as dt
 
 from lakeside.streaming.history import run_hourly_statement_stream
 from lakeside.streaming.orders import run_latest_order_snapshot_stream
-from lakeside.streaming.reviews import run_daily_review_sentiment
+from lakeside.streaming.reviews import run_daily_review_sentiment, run_review_export_stream
 from lakeside.streaming.sales import run_product_sales_stream
 
 DAY = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
@@ -48,3 +48,9 @@ def test_product_sales(spark, tmp_path):
     rows = [(1, 1, 10, 2, 2.5, DAY), (1, 1, 10, 4, 2.5, DAY + dt.timedelta(days=1)), (2, 1, 10, 1, 1.0, DAY)]
     got = run_product_sales_stream(spark, land(spark, tmp_path, "sales_order_lines", columns, rows)).collect()
     assert [(r["product_id"], r["lines"], r["units"], float(r["total_sales"])) for r in got] == [(10, 2, 5, 11.0)]
+
+
+def test_review_export(spark, tmp_path):
+    root = land(spark, tmp_path, "reviews", "key long, reviewText string", [(1, "good"), (1, "good"), (12345, None)])
+    got = run_review_export_stream(spark, root).collect()
+    assert sorted(map(tuple, got)) == [(1, "Review0001.txt", "good"), (12345, "Review12345.txt", "")]
