@@ -18,7 +18,7 @@ from lakeside.functions.text import id_from_path
 from lakeside.operators import incremental
 from lakeside.operators.tables import materialize_view
 from lakeside.session import new_output_dir, read_table
-from lakeside.sources.text_files import export_text_files, review_file_rows, scan_text_files
+from lakeside.sources.text_files import export_text_files, in_subfolder, review_file_rows, scan_text_files
 
 DOCUMENT_LEVEL = "Document level"
 SENTIMENTS = ["positive", "negative", "neutral", "mixed"]
@@ -168,7 +168,8 @@ def run_review_export_increment(spark: SparkSession, root: str) -> DataFrame:
 def run_review_text_folder_scan(spark: SparkSession, root: str) -> DataFrame:
     """Exports every review, then reads the folder back."""
     folder = os.path.join(new_output_dir(spark, "review_files"), "files")
-    export_text_files(review_file_rows(read_table(spark, root, "reviews")), folder).count()
+    rows = review_file_rows(read_table(spark, root, "reviews"))
+    export_text_files(rows.withColumn("path", in_subfolder("key", "file_name")), folder, name_col="path").count()
     return scan_text_files(spark, folder)
 
 
