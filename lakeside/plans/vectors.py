@@ -1,14 +1,12 @@
 """Exact and approximate nearest-product search by cosine distance.
 
 Spark partitions the work; numpy does the arithmetic inside each task.
-Queries and corpus are cut into blocks, and every (query block, corpus
-block) pair meets in one task through a cogroup: the query rows are copied
-once per corpus block and the corpus rows once per query block, so no
-driver-side broadcast is needed however many queries there are, and no
-task holds more than two blocks. Each task emits only its local top k per
-query (never all pairs); a per-query window with a rank limit then picks
-the global top k, breaking ties by the smaller id. Where a table is searched for
-its own rows, each pair of blocks meets once and serves both.
+The corpus is stored once. Queries are dealt out to tasks, each of which reads
+the stored corpus block by block and keeps the best k per query, so a task
+holds one block of either side and no vector is copied between tasks per block
+of the other side. A per-query window with a rank limit breaks ties by the
+smaller id. Where a table is searched for its own rows, each pair of blocks
+meets once, in a task of its own, and serves both.
 
 The approximate search clusters the vectors with k-means and compares each
 product only with the products of its nearest clusters (an inverted-file
@@ -23,14 +21,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakeside.plans.catalog import DIM, VECTOR, json_array_agg
-from lakeside.session import cut_lineage, read_table
+from lakeside.session import cut_lineage, new_output_dir, read_table
+from lakeside.sources.text_files import filesystem
 
 BLOCK_ROWS = 4096
+#: Queries that a task compares with a stored corpus at once, and a quarter as many corpus rows.
+SEARCH_ROWS = 2048
 CANDIDATE_SCHEMA = "query_id long, id long, distance double"
 
 
@@ -142,20 +144,81 @@ def _keys(block: Column, n: Column, block_first: bool) -> Column:
     )
 
 
-def nearest(queries: DataFrame, corpus: DataFrame, k: int = 10, exclude_self: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def store_vectors(corpus: DataFrame) -> str:
+    """Stores `corpus(id, vector)` for searches and returns its folder. Small row groups let tasks read it in pieces."""
+    path = new_output_dir(corpus.sparkSession, "vectors")
+    corpus.select("id", "vector").write.option("parquet.block.size", 8 << 20).parquet(path)
+    return path
+
+
+def _unit_matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and unit vectors of Arrow rows."""
+    flat = rows.column("vector").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    m = flat.reshape(len(rows), -1)
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    return rows.column("id").to_numpy(zero_copy_only=False), m
+
+
+def _stored_blocks(folder: str, rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    from pyarrow import fs
+    from pyarrow.parquet import ParquetFile
+
+    files, base = filesystem(folder)
+    for path in sorted(f.path for f in files.get_file_info(fs.FileSelector(base)) if f.path.endswith(".parquet")):
+        with files.open_input_file(path) as file:
+            for block in ParquetFile(file).iter_batches(rows, columns=["id", "vector"], use_threads=False):
+                if len(block):
+                    yield _unit_matrix(block)
+
+
+def _merge_best(best: tuple[np.ndarray, np.ndarray], d: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distances and ids of the best k per row, from those so far and the distances `d` to `ids`; ties go to the smaller id."""
+    distance, found = best
+    n, k = distance.shape
+    bound = distance[:, -1]
+    if d.shape[1] > k:
+        bound = np.minimum(bound, np.partition(d, k - 1, axis=1)[:, k - 1])
+    row, column = np.nonzero(d <= bound[:, None])
+    rows = np.concatenate([np.repeat(np.arange(n), k), row])
+    distance, found = np.concatenate([distance.ravel(), d[row, column]]), np.concatenate([found.ravel(), ids[column]])
+    order = np.lexsort((found, distance, rows))
+    kept = order[np.searchsorted(rows[order], np.arange(n))[:, None] + np.arange(k)]
+    return distance[kept], found[kept]
+
+
+def _search_stored(folder: str, k: int, exclude_self: bool, block_rows: int):
+    """The best k rows of the corpus stored at `folder` for each query."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), block_rows):
+                qids, q = _unit_matrix(batch.slice(start, block_rows))
+                best = np.full((len(q), k), np.inf), np.full((len(q), k), np.iinfo(np.int64).max)
+                for cids, c in _stored_blocks(folder, math.ceil(block_rows / 4)):
+                    d = q @ c.T
+                    np.subtract(1.0, d, out=d)
+                    d[np.isnan(d)] = np.inf
+                    if exclude_self:
+                        d[qids[:, None] == cids[None, :]] = np.inf
+                    best = _merge_best(best, d, cids)
+                ok = np.isfinite(best[0])
+                found = [np.repeat(qids, k).reshape(-1, k)[ok], best[1][ok], best[0][ok]]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "id", "distance"])
+
+    return search
+
+
+def nearest(
+    queries: DataFrame, corpus: DataFrame | str, k: int = 10, exclude_self: bool = False, block_rows: int = SEARCH_ROWS
+) -> DataFrame:
     """Exact k nearest corpus rows per query: (query_id, rank, id, distance).
 
-    `queries` and `corpus` hold (id, vector) with usable vectors. Block
-    counts follow the row counts so a block stays near `block_rows` rows.
+    `queries` and `corpus` hold (id, vector) with usable vectors. For several
+    searches of one corpus, store it once with `store_vectors` and give its folder.
     """
-    nq, nc = queries.count(), corpus.count()
-    qb = max(1, math.ceil(nq / block_rows))
-    cb = max(1, math.ceil(nc / block_rows))
-    q_block = F.pmod(F.xxhash64("id"), F.lit(qb))
-    c_block = F.pmod(F.xxhash64("id"), F.lit(cb))
-    q = queries.withColumn("__pair", F.explode(_keys(q_block, F.lit(cb), block_first=True)))
-    c = corpus.withColumn("__pair", F.explode(_keys(c_block, F.lit(qb), block_first=False)))
-    return _best(_paired_search(q, c, k, exclude_self), k)
+    folder = corpus if isinstance(corpus, str) else store_vectors(corpus)
+    dealt = queries.select("id", "vector").repartition(2 * queries.sparkSession.sparkContext.defaultParallelism, "id")
+    return _best(dealt.mapInArrow(_search_stored(folder, k, exclude_self, block_rows), CANDIDATE_SCHEMA), k)
 
 
 def nearest_others(vectors: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -172,13 +235,14 @@ def nearest_others(vectors: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS
     return _best(pairs.applyInPandas(lambda pair, rows: kernel(pair, rows), CANDIDATE_SCHEMA), k)
 
 
-def vector_search(corpus: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def vector_search(corpus: DataFrame, queries: DataFrame, k: int = 10, stored: str | None = None) -> DataFrame:
     """For each (query_id, vector), the k nearest products: rank, id, name, description, distance.
 
-    Products and queries without a usable vector take no part.
+    Products and queries without a usable vector take no part. `stored` is the
+    folder of the products' usable vectors, if `store_vectors` has stored them.
     """
     q = queries.where(usable("vector")).select(F.col("query_id").alias("id"), "vector")
-    hits = nearest(q, usable_vectors(corpus), k)
+    hits = nearest(q, stored or usable_vectors(corpus), k)
     names = corpus.select("id", "product_name", "description")
     return hits.join(names, "id").select("query_id", "rank", "id", "product_name", "description", "distance")
 
@@ -194,12 +258,13 @@ def run_related_products(spark: SparkSession, root: str) -> DataFrame:
     return related_products(read_table(spark, root, "catalog_products"))
 
 
-def retrieval_context(corpus: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def retrieval_context(corpus: DataFrame, queries: DataFrame, k: int = 10, stored: str | None = None) -> DataFrame:
     """Each query's k nearest products as one JSON array (id, productName, description) in rank order.
 
     A NULL description is left out of its object; a query with no result gets '[]'.
+    `stored` is as in `vector_search`.
     """
-    hits = vector_search(corpus, queries, k)
+    hits = vector_search(corpus, queries, k, stored)
     obj = F.struct(F.col("id"), F.col("product_name").alias("productName"), F.col("description"))
     packed = json_array_agg(hits, F.col("rank"), obj, ["query_id"], keep_nulls=False)
     return (

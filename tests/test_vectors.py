@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
-from lakeside.plans.vectors import approximate_related_products, nearest, nearest_others, related_products, usable_vectors
+from lakeside.plans.vectors import approximate_related_products, nearest, nearest_others, related_products, usable_vectors, vector_search
 from lakeside.session import read_table
+from pyspark.sql import functions as F
 
 
 def _brute(vecs: dict, queries: dict, k: int, exclude_self: bool):
@@ -75,3 +76,19 @@ def test_approximate_recall_and_exact_distances(spark, n, centers, clusters):
     for rows in found.values():
         d = [r["distance"] for r in sorted(rows, key=lambda r: r["rank"])]
         assert d == sorted(d)
+
+
+def test_larger_searches_copy_no_vectors(spark, capsys):
+    df, vecs = _clustered(spark, n=60)
+    products = df.withColumns({"product_name": F.lit("p"), "description": F.lit("d")})
+    for found in (
+        nearest(usable_vectors(df), usable_vectors(df), 3, block_rows=8),
+        vector_search(products, df.select(F.col("id").alias("query_id"), F.col("product_description_vector").alias("vector")), 3),
+    ):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "MapInArrow" in plan and "Generate" not in plan
+        got = {}
+        for r in found.orderBy("query_id", "rank").collect():
+            got.setdefault(r["query_id"], []).append(r["id"])
+        assert got == _brute(vecs, vecs, 3, False)
