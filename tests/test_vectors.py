@@ -1,10 +1,21 @@
 """Vector search against numpy brute force, and the approximate search's recall."""
 
+import json
+
 import numpy as np
 import pytest
 
 from conftest import data_dir
-from lakeside.plans.vectors import approximate_related_products, nearest, nearest_others, related_products, usable_vectors, vector_search
+from lakeside.plans.vectors import (
+    approximate_related_products,
+    nearest,
+    nearest_others,
+    related_products,
+    retrieval_context,
+    store_vectors,
+    usable_vectors,
+    vector_search,
+)
 from lakeside.session import read_table
 from pyspark.sql import functions as F
 
@@ -92,3 +103,11 @@ def test_larger_searches_copy_no_vectors(spark, capsys):
         for r in found.orderBy("query_id", "rank").collect():
             got.setdefault(r["query_id"], []).append(r["id"])
         assert got == _brute(vecs, vecs, 3, False)
+
+
+def test_context_from_stored_vectors(spark):
+    df, vecs = _clustered(spark, n=40)
+    products = df.withColumns({"product_name": F.lit("p"), "description": F.lit("d")})
+    queries = df.select(F.col("id").alias("query_id"), F.col("product_description_vector").alias("vector"))
+    found = retrieval_context(products, queries, 3, stored=store_vectors(usable_vectors(df)))
+    assert {r["query_id"]: [x["id"] for x in json.loads(r["context"])] for r in found.collect()} == _brute(vecs, vecs, 3, False)
