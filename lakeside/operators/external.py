@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from lakeside.session import cut_lineage, read_if_present
 
 DEFAULT_TIMEOUT = 120.0
+#: Replies that a task holds before it hands them on; one vector as Python numbers takes about 50 kB.
+HELD_REPLIES = 500
 
 
 def _limited(call: Callable, timeout: float):
@@ -64,7 +66,7 @@ def map_calls(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         limited = _limited(call, timeout)
         last = 0.0
-        for pdf in batches:
+        for pdf in (rows.iloc[i : i + HELD_REPLIES] for rows in batches for i in range(0, len(rows), HELD_REPLIES)):
             results, errors = [], []
             for row in pdf[inputs].itertuples(index=False, name=None):
                 if per_task:

@@ -231,17 +231,22 @@ def answer_with_retrieval(
     embed: Callable[[str], list],
     chat: Callable[[str], tuple],
     k: int = 10,
+    stored: str | None = None,
     **call_options,
 ) -> DataFrame:
-    """Answers (conv_id, turn, text) questions from the k nearest products; a reply row is always returned."""
+    """Answers (conv_id, turn, text) questions from the k nearest products; a reply row is always returned.
+
+    `stored` is the folder of the products' usable vectors, if `store_vectors` has
+    stored them; else each call stores them anew.
+    """
     embedded = map_calls(questions.select("conv_id", "turn", "text"), ["text"], embed, "vector array<float>", **call_options)
     embedded = cut_lineage(embedded.withColumn("query_id", F.xxhash64("conv_id", "turn")))
-    ctx = retrieval_context(corpus, embedded.where(F.col("error").isNull()).select("query_id", "vector"), k)
+    ctx = retrieval_context(corpus, embedded.where(F.col("error").isNull()).select("query_id", "vector"), k, stored)
     user = F.concat(F.lit("Question: "), F.coalesce("text", F.lit("")), F.lit("\nProducts: "), F.coalesce("context", F.lit("[]")))
     requests = embedded.join(ctx, "query_id", "left").select(
         "conv_id", "turn", F.col("error").alias("embed_error"), chat_request(ANSWER_SYSTEM, user).alias("request")
     )
-    replies = cut_lineage(map_calls(requests, ["request"], chat, "status int, response string", **call_options))
+    replies = cut_lineage(map_calls(requests, ["request"], chat, "status int, response string", **call_options).drop("request"))
     content = F.try_element_at(F.from_json("response", RESPONSE_SCHEMA)["result"]["choices"], F.lit(1))["message"]["content"]
     parsed = replies.select("conv_id", "turn", "embed_error", F.col("error").alias("chat_error"), content.alias("content"))
     is_obj = is_object("content")

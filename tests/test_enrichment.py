@@ -6,6 +6,7 @@ import os
 import pytest
 from lakeside.plans.catalog import product_catalog_json
 from lakeside.plans.enrich import answer_with_retrieval, categorize_batches, improve_descriptions, marketing_material
+from lakeside.plans.vectors import store_vectors, usable_vectors
 from lakeside.sources.http import fetch_by_key
 
 PRODUCT = (
@@ -98,6 +99,16 @@ def test_answers_rest_on_the_nearest_products(spark, products, counted, reply):
     assert rows[1, 2]["answer"] is None and "not available" in rows[1, 2]["error"]
 
 
+def test_answers_from_vectors_stored_once(spark, products, reply):
+    stored = store_vectors(usable_vectors(products))
+    chat = lambda request: reply(json.dumps({"answer": str(request.count("productName")), "products": "1", "thoughts": "-"}))
+    for n in (1, 1200):  # more questions than a task holds replies for
+        questions = spark.range(n).selectExpr("id AS conv_id", "0 AS turn", "'cups?' AS text")
+        embed = lambda text: [1.0, 1.0] + [0.0] * 1534
+        found = answer_with_retrieval(questions, products, embed, chat, k=2, stored=stored, partitions=1).collect()
+        assert sorted((r["conv_id"], r["answer"], r["error"]) for r in found) == [(i, "2", None) for i in range(n)]
+
+
 def test_unusable_batch_replies_are_kept(products):
     row = categorize_batches(products, lambda payload: "not JSON [").first()
     assert (row["id"], row["category"], row["bad_reply"]) == (4, None, "not JSON [") and row["error"]
