@@ -32,14 +32,20 @@ def apply_order_batch(batch: DataFrame, target: str, versions: str, quarantine_d
             F.col("__stored").isNull() | (F.struct("requested_at", "response_id") > F.col("__stored"))
         ).drop("__stored")
     cur = cur.cache()
-    newer = [r["CategoryId"] for r in cur.select("CategoryId").collect()]
-    if not newer:
-        return
-    overwrite_partitions(order_rows(elements(cur, ORDER_ELEMENT, ["CategoryId"])), target, ["CategoryId"],
-                         empty_partitions=[{"CategoryId": k} for k in newer])
-    fresh = cur.select("CategoryId", "requested_at", "response_id")
-    merged = fresh if known is None else known.join(fresh.select("CategoryId"), "CategoryId", "left_anti").unionByName(fresh)
-    replace_table(merged, versions)
+    try:
+        if cur.isEmpty():
+            return
+        orders = order_rows(elements(cur, ORDER_ELEMENT, ["CategoryId"]))
+        emptied = []
+        if read_if_present(spark, target) is not None:
+            without = cur.select("CategoryId").join(orders.select("CategoryId").distinct(), "CategoryId", "left_anti")
+            emptied = [r.asDict() for r in without.collect()]
+        overwrite_partitions(orders, target, ["CategoryId"], empty_partitions=emptied)
+        fresh = cur.select("CategoryId", "requested_at", "response_id")
+        merged = fresh if known is None else known.join(fresh.select("CategoryId"), "CategoryId", "left_anti").unionByName(fresh)
+        replace_table(merged, versions)
+    finally:
+        cur.unpersist()
 
 
 def order_snapshot_stream(responses: DataFrame, target: str, versions: str, quarantine_dir: str, checkpoint: str) -> None:

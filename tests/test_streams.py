@@ -3,7 +3,7 @@
 import datetime as dt
 
 from lakeside.streaming.history import run_hourly_statement_stream
-from lakeside.streaming.orders import run_latest_order_snapshot_stream
+from lakeside.streaming.orders import apply_order_batch, run_latest_order_snapshot_stream
 from lakeside.streaming.reviews import run_daily_review_sentiment, run_review_export_stream
 from lakeside.streaming.sales import run_product_sales_stream
 
@@ -34,15 +34,41 @@ def test_hourly_statements(spark, tmp_path):
     assert [tuple(r) for r in got] == [("etl", 2, 1, 10, 4)]
 
 
+RESPONSE = "response_id long, run_id string, dataset string, request_key string, requested_at timestamp, http_status int, body string"
+
+
 def test_latest_order_snapshot(spark, tmp_path):
-    columns = "response_id long, run_id string, dataset string, request_key string, requested_at timestamp, http_status int, body string"
     rows = [
         (n, "r", "orders", "7", DAY + dt.timedelta(hours=n), 200, f'[{{"orderId": {n}, "quantity": 3}}]') for n in (1, 2)
     ]
-    got = run_latest_order_snapshot_stream(spark, land(spark, tmp_path, "api_responses", columns, rows)).collect()
+    got = run_latest_order_snapshot_stream(spark, land(spark, tmp_path, "api_responses", RESPONSE, rows)).collect()
     assert [(r["CategoryId"], r["orderId"], r["quantity"]) for r in got] == [(7, 2, 3)]
 
 
+def apply_orders(spark, base, batch_id, bodies):
+    """Applies a batch with one made-up response per category; returns how many Spark jobs that took."""
+    rows = [(batch_id, "r", "orders", str(key), DAY + dt.timedelta(hours=batch_id), 200, body) for key, body in bodies.items()]
+    group = f"{base}-{batch_id}"
+    spark.sparkContext.setJobGroup(group, "orders")
+    apply_order_batch(spark.createDataFrame(rows, RESPONSE), *(str(base / x) for x in ("table", "versions", "quarantine")), batch_id)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_order_categories_emptied_and_filled(spark, tmp_path):
+    order = '[{"orderId": 1}]'
+    held = lambda: sorted(r["CategoryId"] for r in spark.read.parquet(str(tmp_path / "table")).collect())
+    apply_orders(spark, tmp_path, 1, {1: "[]", 2: "[]"})
+    apply_orders(spark, tmp_path, 2, {1: order, 2: order, 3: order})
+    assert held() == [1, 2, 3]
+    apply_orders(spark, tmp_path, 3, {1: "[]", 3: order})
+    assert held() == [2, 3]
+
+
+def test_order_batches_take_as_many_jobs_for_more_categories(spark, tmp_path):
+    few, many = (apply_orders(spark, tmp_path / str(n), 1, dict.fromkeys(range(n), '[{"orderId": 1}]')) for n in (3, 40))
+    assert 0 < many < few + 10
+
+
 def test_product_sales(spark, tmp_path):
     columns = "sales_order_detail_id long, sales_order_id long, product_id long, order_qty int, unit_price double, modified_date timestamp"
     rows = [(1, 1, 10, 2, 2.5, DAY), (1, 1, 10, 4, 2.5, DAY + dt.timedelta(days=1)), (2, 1, 10, 1, 1.0, DAY)]
