review_export_stream: write files and their record in one pass

Symptom: Each micro-batch read, shuffled and sorted its reviews twice, texts included.
Evidence: For 90,450 rows of input, 270,900 rows were read and 76 MB shuffled; the plan had six sorts and four exchanges.
Fix: The file writer can hand on the rows that it writes, so the job stores its record of a batch in the pass that writes the files. The record still counts only once every file is written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 493 -> 436 s, shuffle 0.76 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.36 GB, longest task 76 -> 30 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3440 -> 1832 s, shuffle 4.57 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.18 GB, longest task 266 -> 115 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 641 -> 415 s, shuffle 0.76 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.36 GB, longest task 66 -> 33 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -36,12 +36,12 @@ def export_review_stream(
     Each micro-batch writes its files (same name, same content for copies,
     so replays are harmless) and records what it wrote in a manifest folder
     keyed by batch id, which makes a replayed batch overwrite its own
-    record. Runs until the source is drained.
+    record. One pass over the batch does both, and the record counts only
+    once every file is written. Runs until the source is drained.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = review_file_rows(df)
-        export_text_files(rows, export_dir).count()
-        rows.write.mode("overwrite").parquet(os.path.join(manifest_dir, f"batch={batch_id}"))
+        written = export_text_files(review_file_rows(df), export_dir, whole_rows=True)
+        written.write.mode("overwrite").parquet(os.path.join(manifest_dir, f"batch={batch_id}"))
 
     query = (
         source.writeStream.foreachBatch(batch)

@@ -4,8 +4,15 @@ import datetime as dt
 
 from lakeside.streaming.history import run_hourly_statement_stream
 from lakeside.streaming.orders import apply_order_batch, run_latest_order_snapshot_stream
-from lakeside.streaming.reviews import run_daily_review_sentiment, run_review_export_stream
+from lakeside.streaming.reviews import (
+    export_review_stream,
+    exported_reviews,
+    parquet_stream,
+    run_daily_review_sentiment,
+    run_review_export_stream,
+)
 from lakeside.streaming.sales import run_product_sales_stream
+from pyspark.sql import functions as F
 
 DAY = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
 
@@ -80,3 +87,22 @@ def test_review_export(spark, tmp_path):
     root = land(spark, tmp_path, "reviews", "key long, reviewText string", [(1, "good"), (1, "good"), (12345, None)])
     got = run_review_export_stream(spark, root).collect()
     assert sorted(map(tuple, got)) == [(1, "Review0001.txt", "good"), (12345, "Review12345.txt", "")]
+
+
+def test_review_export_computes_each_landed_row_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        computed.add(1)
+        return text
+
+    files, manifest, checkpoint = (str(tmp_path / x) for x in ("files", "manifest", "checkpoint"))
+    for rows in ([(7, "good"), (3, None), (7, "good")], [(3, None), (5, "")]):  # a copy and a smaller key land late
+        spark.createDataFrame(rows, "key long, reviewText string").coalesce(1).write.mode("append").parquet(str(tmp_path / "reviews"))
+        source = parquet_stream(spark, str(tmp_path / "reviews")).withColumn("reviewText", counted("reviewText"))
+        export_review_stream(spark, source, files, manifest, checkpoint)
+    assert computed.value == 5
+    found = {r["file_name"]: (r["key"], r["text"]) for r in exported_reviews(spark, manifest).collect()}
+    assert found == {"Review0007.txt": (7, "good"), "Review0003.txt": (3, ""), "Review0005.txt": (5, "")}
+    assert {p.name: p.read_text() for p in (tmp_path / "files").iterdir() if p.suffix == ".txt"} == {k: v[1] for k, v in found.items()}
