@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
+from lakeside.operators import lake
 from lakeside.operators.lake import overwrite_partitions, replace_table, update_all, update_by_key, update_where
 from lakeside.operators.upsert import upsert_partitions
 from lakeside.plans.upkeep import compact_table, file_metadata, load_folders, table_files, unreferenced_files
@@ -83,6 +84,17 @@ def test_upserts_read_only_touched_partitions(spark, tmp_path):
     assert spark.read.parquet(path).count() == 12
 
 
+def test_a_first_load_is_written_once(spark, tmp_path, monkeypatch):
+    path, copies = str(tmp_path / "t"), []
+    monkeypatch.setattr(lake, "staged", lambda df, staged=lake.staged: copies.append(path) or staged(df))
+    rows = [(1, 0), (1, 0), (None, 1), (2, None)]
+    batch = spark.createDataFrame(rows, "id long, b int")
+    for stored in (0, 1):
+        upsert_partitions(batch, path, "id", "b", lambda df: df.distinct())
+        assert len(copies) == stored
+        assert {tuple(r) for r in spark.read.parquet(path).collect()} == set(rows) and spark.read.parquet(path).count() == 3
+
+
 def test_metadata_of_each_file(spark, tmp_path):
     at = tmp_path / "some table.parquet"
     at.mkdir()
